@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blockscope.functions import salvage
 from blockscope.functions.dates import measurement_date
-from blockscope.functions.jsontext import is_blank
+from blockscope.functions.jsontext import is_blank, is_valid_json
 from blockscope.functions.paths import archive_day_text, relative_path, test_dir
 from blockscope.schema import APPS, LAKE_COLUMNS, union_raw_schema
+from blockscope.sources import objectio
 
 RAW_LINES_SCHEMA = T.StructType(
     [
@@ -29,21 +32,37 @@ RAW_LINES_SCHEMA = T.StructType(
 )
 
 
+# Executors may not have this package installed: the modules whose functions
+# run inside tasks travel with the task, by value.
+cloudpickle.register_pickle_by_value(salvage)
+cloudpickle.register_pickle_by_value(objectio)
+
+_salvage = F.pandas_udf(salvage.salvage_series, T.StringType())
+
+
 def parse_records(lines: DataFrame, keep: Iterable[str] = ("path",)) -> DataFrame:
     """Parse raw lines into records of the union raw schema, column ``r``.
 
-    Follows Spark's JSON-lines reader: blank lines give nothing, a line
-    holding an array gives one record per element, and any other line gives
-    one record that keeps the fields read before the first error (NULL
-    elsewhere). Leaves are read as text, keys match case-sensitively and
-    undeclared fields are ignored.
+    Blank lines give nothing, a line holding an array gives one record per
+    element, and any other line gives one record. A broken line keeps the
+    values read completely before the first error, NULL elsewhere. Leaves
+    are read as text (true -> 'true', 1 -> '1'), keys match case-sensitively
+    and undeclared fields are ignored.
+
+    Validity is decided JVM-side; only broken lines reach the Python salvage
+    helper (valid lines are passed to it as NULL, which Arrow sends as a
+    validity bit), so the parse stays one pass over the input.
     """
     schema = union_raw_schema()
-    as_array = F.from_json(F.col("line"), T.ArrayType(schema))
-    as_record = F.from_json(F.col("line"), schema)
+    valid = is_valid_json("line")
+    text = F.coalesce(_salvage(F.when(~valid, F.col("line"))), F.col("line"))
+    as_array = F.from_json(F.col("_text"), T.ArrayType(schema))
+    as_record = F.from_json(F.col("_text"), schema)
     records = F.coalesce(as_array, F.array(as_record))
-    return lines.where(~is_blank("line")).select(
-        *keep, F.explode(records).alias("r")
+    return (
+        lines.where(~is_blank("line"))
+        .withColumn("_text", text)
+        .select(*keep, F.explode(records).alias("r"))
     )
 
 
@@ -120,39 +139,6 @@ class LineTable:
         return self.lines
 
 
-def _read_objects_batches(batches):
-    """mapInArrow body: read each object's gzip JSON lines on the executor."""
-    import gzip
-
-    import pyarrow as pa
-    from pyarrow import fs as pafs
-
-    out_schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
-    for batch in batches:
-        for uri in batch.column("path").to_pylist():
-            if uri is None:
-                continue
-            local = uri.replace("s3a://", "s3://", 1)
-            filesystem, p = pafs.FileSystem.from_uri(local)
-            info = filesystem.get_file_info(p)
-            if info.type == pafs.FileType.NotFound:
-                continue
-            with filesystem.open_input_stream(p) as f:
-                data = f.read()
-            if uri.endswith(".gz") and data:
-                data = gzip.decompress(data)
-            text = data.decode("utf-8", errors="replace")
-            # Line ends are \n, \r\n and \r, as for Hadoop's line reader.
-            rows = text.replace("\r\n", "\n").replace("\r", "\n").split("\n") if text else []
-            if rows and rows[-1] == "":
-                rows.pop()
-            n = len(rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([uri] * n, pa.string()), pa.array(range(n), pa.int64()), pa.array(rows, pa.string())],
-                schema=out_schema,
-            )
-
-
 class ObjectStore:
     """An archive of gzipped JSON-lines objects in a file system.
 
@@ -169,7 +155,7 @@ class ObjectStore:
     def objects(self, paths: DataFrame) -> DataFrame:
         wanted = paths.select("path").distinct()
         n = self.read_tasks or max(1, self.spark.sparkContext.defaultParallelism)
-        return wanted.repartition(n, "path").mapInArrow(_read_objects_batches, RAW_LINES_SCHEMA)
+        return wanted.repartition(n, "path").mapInArrow(objectio.read_objects, RAW_LINES_SCHEMA)
 
     def list_day(self, day: str, test: str) -> DataFrame:
         """Paths under ``raw/<day>/*/*/<test>/`` ending in ``.jsonl.gz``."""
