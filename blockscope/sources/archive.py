@@ -138,6 +138,17 @@ class LineTable:
     def all(self) -> DataFrame:
         return self.lines
 
+    def days_with_objects(self, start: str, end: str) -> list[str]:
+        """Archive days (``YYYYMMDD``) from ``start`` to ``end`` holding objects."""
+        day = archive_day_text("path")
+        found = (
+            self.lines.select(day.alias("d"))
+            .where((F.col("d") >= start) & (F.col("d") <= end))
+            .distinct()
+            .orderBy("d")
+        )
+        return [r["d"] for r in found.collect()]
+
 
 class ObjectStore:
     """An archive of gzipped JSON-lines objects in a file system.
@@ -169,3 +180,13 @@ class ObjectStore:
 
     def day(self, day: str, test: str) -> DataFrame:
         return self.objects(self.list_day(day, test))
+
+    def days_with_objects(self, start: str, end: str) -> list[str]:
+        """Archive days (``YYYYMMDD``) from ``start`` to ``end`` holding objects."""
+        from blockscope.sources.listing import day_prefixes, list_prefixes
+
+        s = f"{start[:4]}-{start[4:6]}-{start[6:]}"
+        e = f"{end[:4]}-{end[4:6]}-{end[6:]}"
+        listed = list_prefixes(day_prefixes(self.spark, s, e, self.root))
+        found = listed.select(archive_day_text("path").alias("d")).distinct().orderBy("d")
+        return [r["d"] for r in found.collect()]

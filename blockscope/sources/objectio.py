@@ -34,3 +34,35 @@ def read_objects(batches):
                 [pa.array([uri] * n, pa.string()), pa.array(range(n), pa.int64()), pa.array(rows, pa.string())],
                 schema=out_schema,
             )
+
+
+def list_objects(batches):
+    """mapInArrow body: list every object under each prefix on the executor."""
+    import datetime
+
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+
+    out_schema = pa.schema([("path", pa.string()), ("size", pa.int64()), ("last_modified", pa.string())])
+    for batch in batches:
+        paths, sizes, times = [], [], []
+        for prefix in batch.column("prefix").to_pylist():
+            scheme = "s3a://" if prefix.startswith("s3a://") else ""
+            filesystem, base = pafs.FileSystem.from_uri(prefix.replace("s3a://", "s3://", 1))
+            sel = pafs.FileSelector(base, recursive=True, allow_not_found=True)
+            for info in filesystem.get_file_info(sel):
+                if info.type != pafs.FileType.File:
+                    continue
+                rel = info.path[len(base.rstrip("/")):].lstrip("/")
+                paths.append(prefix.rstrip("/") + "/" + rel if scheme or "://" in prefix else prefix.rstrip("/") + "/" + rel)
+                sizes.append(info.size)
+                mtime = info.mtime
+                if mtime is not None and mtime.tzinfo is None:
+                    mtime = mtime.replace(tzinfo=datetime.timezone.utc)
+                times.append(
+                    None if mtime is None else mtime.astimezone(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+00:00")
+                )
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(paths, pa.string()), pa.array(sizes, pa.int64()), pa.array(times, pa.string())],
+            schema=out_schema,
+        )
