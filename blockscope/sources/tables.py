@@ -32,7 +32,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ARCHIVE_LINES)
+    """Raw lines. Parsing JSON is CPU-heavy per byte, so when the scan yields
+    fewer tasks than the cluster has cores (a small table in few row groups)
+    the lines are spread over all cores first. A large table already splits
+    into many tasks and is read without that shuffle."""
+    df = read_table(spark, folder, ARCHIVE_LINES)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores * 2)
+    return df
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
