@@ -117,6 +117,19 @@ def lake_rows(normalized: DataFrame) -> DataFrame:
     return normalized.select(*LAKE_COLUMNS)
 
 
+def union_apps(*measurements: DataFrame) -> DataFrame:
+    """Bag union of measurement frames by column name (copies kept)."""
+    out = measurements[0].select(*LAKE_COLUMNS)
+    for m in measurements[1:]:
+        out = out.unionByName(m.select(*LAKE_COLUMNS))
+    return out
+
+
+def normalize_app(lines: DataFrame, test: str, archive_root: str | None = None) -> DataFrame:
+    """Lake rows of one app's raw lines (its fixed schema and field mapping)."""
+    return lake_rows(normalize_lines(lines, archive_root, apps=[test]))
+
+
 class LineTable:
     """An archive held as a table of raw lines (``path``, ``line_no``, ``line``)."""
 

@@ -20,7 +20,7 @@ def read_objects(batches):
             info = filesystem.get_file_info(p)
             if info.type == pafs.FileType.NotFound:
                 continue
-            with filesystem.open_input_stream(p) as f:
+            with filesystem.open_input_stream(p, compression=None) as f:
                 data = f.read()
             if uri.endswith(".gz") and data:
                 data = gzip.decompress(data)
