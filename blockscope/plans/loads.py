@@ -216,6 +216,38 @@ def reload_objects(
     _load(spark, lake_root, archive.objects(objects), objects, list(APPS), archive_root, index)
 
 
+def quarantine_and_load(
+    spark: SparkSession,
+    lines: DataFrame,
+    quarantine_root: str,
+    lake_root: str,
+    index: DocumentStore | None = None,
+    archive_root: str | None = None,
+) -> DataFrame:
+    """Set bad raw lines aside with their reason, then load the clean ones.
+
+    Bad lines (empty, invalid JSON, not an object, bad time, no test name) are
+    written to their own Parquet table (``path``, ``line_no``, ``line``,
+    ``reason``), replacing the entries of the objects this run covers; the
+    clean lines of the same objects are merged into the lake. Returns the
+    quarantined lines.
+    """
+    from blockscope.operators.rawquality import split_quarantine
+
+    bad, good = split_quarantine(lines)
+    bad = bad.select("path", "line_no", "line", "reason")
+    (
+        bad.withColumn("day", archive_day("path"))
+        .write.partitionBy("day")
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(quarantine_root)
+    )
+    objects = lines.select("path").distinct()
+    _load(spark, lake_root, good, objects, list(APPS), archive_root, index)
+    return bad
+
+
 def reindex_lake_slice(
     spark: SparkSession,
     lake_root: str,
@@ -325,6 +357,7 @@ __all__ = [
     "daily_refresh",
     "extract_file_manifests",
     "ingest_day",
+    "quarantine_and_load",
     "reindex_lake_slice",
     "reload_objects",
     "write_gold_daily",

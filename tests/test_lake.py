@@ -86,3 +86,26 @@ def test_document_ids_are_distinct_and_stable(spark):
     assert len({r[1] for r in first}) == 3
     assert {r[0] for r in first} == {"measurements-2024", "measurements-undated"}
     assert first[0][2].startswith('{"platform":"android","date":"2024-01-01"')
+
+
+def test_quarantine_sets_bad_lines_aside_and_loads_the_rest(spark, tmp_dir):
+    import json
+
+    from blockscope.plans.loads import quarantine_and_load
+
+    p = "s3a://archive-for-tests/raw/20240105/10/IR/signal/a.jsonl.gz"  # made-up object
+    good = json.dumps({"measurement_start_time": "2024-01-05 10:00:00", "test_name": "signal", "probe_cc": "IR"})
+    undated = json.dumps({"measurement_start_time": "2024-01-05T10:00:00Z", "test_name": "signal"})
+    lines = spark.createDataFrame(
+        [(p, 0, good), (p, 1, ""), (p, 2, "{broken"), (p, 3, "[1]"), (p, 4, undated)],
+        "path string, line_no bigint, line string",
+    )
+    root = f"{tmp_dir}/lake"
+    write_lake(df(spark, [row(D1, src="raw/20240105/10/IR/signal/a.jsonl.gz")]), root)
+    bad = quarantine_and_load(spark, lines, f"{tmp_dir}/quarantine", root)
+    assert sorted((r["line_no"], r["reason"]) for r in bad.collect()) == [
+        (1, "empty"), (2, "invalid_json"), (3, "not_object"), (4, "bad_time")
+    ]
+    assert spark.read.parquet(f"{tmp_dir}/quarantine").count() == 4
+    got = lake_bag(spark, root)
+    assert [(r[1], r[3]) for r in got] == [(datetime.date(2024, 1, 5), "IR")]
