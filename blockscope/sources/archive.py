@@ -40,6 +40,9 @@ cloudpickle.register_pickle_by_value(objectio)
 _salvage = F.pandas_udf(salvage.salvage_series, T.StringType())
 
 
+_BAD = "_unparsed"
+
+
 def parse_records(lines: DataFrame, keep: Iterable[str] = ("path",)) -> DataFrame:
     """Parse raw lines into records of the union raw schema, column ``r``.
 
@@ -49,18 +52,27 @@ def parse_records(lines: DataFrame, keep: Iterable[str] = ("path",)) -> DataFram
     are read as text (true -> 'true', 1 -> '1'), keys match case-sensitively
     and undeclared fields are ignored.
 
-    Validity is decided JVM-side; only broken lines reach the Python salvage
-    helper (valid lines are passed to it as NULL, which Arrow sends as a
-    validity bit), so the parse stays one pass over the input.
+    A well-formed object, nearly every line, is parsed once. The parser's
+    corrupt-record column flags the rest (arrays, scalars, broken text, a
+    non-object where an object is declared), which take the careful path:
+    validity is decided JVM-side and only broken lines reach the Python
+    salvage helper. Other lines are passed to it as NULL, which Arrow sends as
+    a validity bit, so the parse stays one pass over the input.
     """
     schema = union_raw_schema()
-    valid = is_valid_json("line")
-    text = F.coalesce(_salvage(F.when(~valid, F.col("line"))), F.col("line"))
+    flagged = T.StructType(schema.fields + [T.StructField(_BAD, T.StringType())])
+    first = F.from_json(F.col("line"), flagged, {"columnNameOfCorruptRecord": _BAD})
+    plain = F.struct(*[F.col("_first." + f.name).alias(f.name) for f in schema.fields])
+    odd = F.col("_first." + _BAD).isNotNull()
+    broken = odd & ~is_valid_json("line")
+    text = F.coalesce(_salvage(F.when(broken, F.col("line"))), F.col("line"))
     as_array = F.from_json(F.col("_text"), T.ArrayType(schema))
     as_record = F.from_json(F.col("_text"), schema)
-    records = F.coalesce(as_array, F.array(as_record))
+    careful = F.coalesce(as_array, F.array(as_record))
+    records = F.when(odd, careful).otherwise(F.array(plain))
     return (
         lines.where(~is_blank("line"))
+        .withColumn("_first", first)
         .withColumn("_text", text)
         .select(*keep, F.explode(records).alias("r"))
     )
