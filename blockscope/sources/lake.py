@@ -146,6 +146,69 @@ def clear_partitions(spark: SparkSession, root: str, partitions: DataFrame) -> i
     return len(todo)
 
 
+OBJECT_INDEX = "_objects"
+
+
+def object_index_path(root: str) -> str:
+    """Where the lake keeps its object index (ignored by lake readers: Spark
+    skips folders starting with ``_``)."""
+    return root.rstrip("/") + "/" + OBJECT_INDEX
+
+
+def as_stored(df: DataFrame) -> DataFrame:
+    """Partition values as the lake stores them: empty text becomes NULL."""
+    for c in PARTITION_COLUMNS:
+        if c != "date":
+            df = df.withColumn(c, F.nullif(F.col(c), F.lit("")))
+    return df
+
+
+def _index_entries(rows: DataFrame) -> DataFrame:
+    from blockscope.functions.paths import archive_day_text
+
+    return (
+        rows.groupBy("source_file", *PARTITION_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("day", archive_day_text("source_file"))
+    )
+
+
+def build_object_index(spark: SparkSession, root: str) -> None:
+    """(Re)build the object index of a lake with one scan of two columns.
+
+    The index holds one row per (source object, partition) with its row
+    count, partitioned by the object's archive day, so a load finds the
+    partitions holding its objects' old rows without scanning the lake.
+    """
+    lake = read_lake(spark, root).select("source_file", *PARTITION_COLUMNS)
+    (
+        _index_entries(lake)
+        .write.partitionBy("day")
+        .mode("overwrite")
+        .parquet(object_index_path(root))
+    )
+
+
+def read_object_index(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
+    """Index entries, optionally only of objects from the given archive days."""
+    idx = spark.read.option("basePath", object_index_path(root)).parquet(object_index_path(root))
+    if days is not None:
+        present = [d for d in days if d is not None]
+        cond = F.col("day").isin(present) if present else F.lit(False)
+        if any(d is None for d in days):
+            cond = cond | F.col("day").isNull()
+        idx = idx.where(cond)
+    return idx
+
+
+def _date_filter(dates: list) -> Column:
+    present = [d for d in dates if d is not None]
+    cond = F.col("date").isin(present) if present else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col("date").isNull()
+    return cond
+
+
 def merge_objects(
     spark: SparkSession,
     root: str,
@@ -157,32 +220,52 @@ def merge_objects(
 
     ``loaded_sources`` holds one column ``source_file``: every object this
     batch read, including objects that gave no rows (their old rows go).
-    Steps: find the partitions that hold old rows of those objects or receive
-    new rows; keep the other objects' rows of those partitions; add the new
-    rows; overwrite exactly those partitions. Rows of untouched partitions are
-    never read in full, and a rerun of the same batch gives the same lake.
+
+    1. The object index names the partitions holding old rows of those
+       objects; only the index folders of the objects' archive days are read.
+    2. Those partitions plus the partitions of the new rows are the touched
+       set. The lake is read only for the touched dates (static partition
+       filters), semi-joined on all partition columns, the loaded objects'
+       old rows dropped and the new rows added.
+    3. The result is staged in the checkpoint folder, then the touched
+       partitions are overwritten; partitions left without rows are emptied.
+    4. The index entries of the loaded objects are replaced likewise.
+
+    Rows of untouched partitions are never read, and a rerun of the same
+    batch gives the same lake.
     """
+    from blockscope.functions.paths import archive_day_text
+
     sources = loaded_sources.select("source_file").distinct()
-    new = new_rows.select(*LAKE_COLUMNS)
+    new = as_stored(new_rows.select(*LAKE_COLUMNS))
     if not lake_exists(spark, root):
         write_lake(new, root, tasks)
+        build_object_index(spark, root)
         return
-    lake = read_lake(spark, root)
-    old_parts = (
-        lake.select(*PARTITION_COLUMNS, "source_file")
-        .join(sources, "source_file", "left_semi")
-        .select(*PARTITION_COLUMNS)
-    )
-    new_parts = new.select(*PARTITION_COLUMNS)
-    touched = old_parts.unionByName(new_parts).distinct()
+    if not lake_exists(spark, object_index_path(root)):
+        build_object_index(spark, root)
+    sources = _stage(sources.withColumn("day", archive_day_text("source_file")))
+    days = [r["day"] for r in sources.select("day").distinct().collect()]
+    idx = read_object_index(spark, root, days)
+    old_parts = idx.join(sources.select("source_file"), "source_file", "left_semi").select(*PARTITION_COLUMNS)
+    touched = _stage(old_parts.unionByName(new.select(*PARTITION_COLUMNS)).distinct())
+    dates = [r["date"] for r in touched.select("date").distinct().collect()]
+    lake = read_lake(spark, root).where(_date_filter(dates))
     in_touched = _null_safe_join(lake, touched, PARTITION_COLUMNS, "left_semi")
-    kept = in_touched.join(sources, "source_file", "left_anti")
+    kept = in_touched.join(sources.select("source_file"), "source_file", "left_anti")
     merged = _stage(kept.unionByName(new))
-    emptied = _null_safe_join(
-        _stage(touched), merged.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti"
-    )
+    emptied = _null_safe_join(touched, merged.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
     write_lake(merged, root, tasks)
     clear_partitions(spark, root, emptied)
+    # Object index: entries of the batch's archive days, loaded objects replaced.
+    kept_entries = idx.join(sources.select("source_file"), "source_file", "left_anti")
+    entries = _stage(kept_entries.select(*_index_entries(new).columns).unionByName(_index_entries(new)))
+    (
+        entries.write.partitionBy("day")
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(object_index_path(root))
+    )
 
 
 def partition_values(df: DataFrame) -> DataFrame:

@@ -109,3 +109,20 @@ def test_quarantine_sets_bad_lines_aside_and_loads_the_rest(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/quarantine").count() == 4
     got = lake_bag(spark, root)
     assert [(r[1], r[3]) for r in got] == [(datetime.date(2024, 1, 5), "IR")]
+
+
+def test_empty_partition_value_merges_into_the_null_partition(spark, tmp_dir):
+    root = f"{tmp_dir}/lake"
+    write_lake(df(spark, [row(D1, country=None, src="other")]), root)
+    merge_objects(spark, root, df(spark, [row(D1, country="", src="new")]), sources(spark, "new"))
+    got = lake_bag(spark, root)
+    assert sorted((r[3], r[11]) for r in got) == [(None, "new"), (None, "other")]
+
+
+def test_merge_reads_only_touched_dates(spark, tmp_dir):
+    from blockscope.sources.lake import _date_filter
+
+    root = f"{tmp_dir}/lake"
+    write_lake(df(spark, [row(D1), row(D2)]), root)
+    plan = read_lake(spark, root).where(_date_filter([D2, None]))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "2024-01-02" in plan
