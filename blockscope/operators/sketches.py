@@ -32,8 +32,13 @@ def approx_top_failures(df: DataFrame, top: int = 10, min_share: float = 0.01) -
     counted = failed.groupBy("application", F.xxhash64("failure").alias("_h")).agg(
         F.count(F.lit(1)).alias("est_count"), F.any_value("failure").alias("failure")
     )
-    per_app = Window.partitionBy("application")
-    shares = counted.withColumn("_total", F.sum("est_count").over(per_app))
+    # Per-app totals are one row per app; joining them (broadcast by AQE
+    # once measured) keeps the possibly huge set of distinct texts spread
+    # over tasks instead of windowing all of an app's texts in one task.
+    totals = failed.groupBy("application").agg(F.count(F.lit(1)).alias("_total"))
+    shares = counted.join(totals, counted["application"].eqNullSafe(totals["application"])).drop(
+        totals["application"]
+    )
     heavy = shares.where(F.col("est_count") > F.col("_total") * min_share)
     order = Window.partitionBy("application").orderBy(F.col("est_count").desc(), F.col("failure"))
     ranked = heavy.withColumn("_rank", F.row_number().over(order))

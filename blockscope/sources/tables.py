@@ -37,8 +37,13 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
     the lines are spread over all cores first. A large table already splits
     into many tasks and is read without that shuffle."""
     df = read_table(spark, folder, ARCHIVE_LINES)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as is.
+        return df
+    if tasks < cores:
         df = df.repartition(cores * 2)
     return df
 
