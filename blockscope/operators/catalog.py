@@ -89,3 +89,36 @@ def listing_gaps(lines: DataFrame, listing: DataFrame, test_dirs=tuple(ALL_TEST_
         .select("path", F.lit("no_content").alias("kind"), F.col("size").cast("bigint"))
     )
     return unlisted.unionByName(no_content)
+
+
+def object_drift_report(lines: DataFrame, lake: DataFrame, archive_root: str | None = None) -> DataFrame:
+    """Per loaded object: lake rows that a fresh normalization would not give.
+
+    Compares, object by object, the multiset of rows the lake holds with the
+    rows the object's current lines normalize to, so loads made by an older
+    parser, or with other input, stand out. Rows are compared through the
+    SHA-256 of their JSON, which keeps whole rows out of the shuffle. Only
+    objects present on both sides are reported; ``n_stale`` counts lake rows
+    without a fresh counterpart and ``n_fresh_only`` the reverse.
+    """
+    from blockscope.functions.documents import document
+
+    def keyed(df: DataFrame, name: str) -> DataFrame:
+        h = F.sha2(document(), 256)
+        return df.select("source_file", h.alias("_h")).groupBy("source_file", "_h").agg(
+            F.count(F.lit(1)).alias(name)
+        )
+
+    app_lines = lines.where(test_dir("path").isin(list(APPS)))
+    fresh = keyed(normalize_lines(app_lines, archive_root), "_f")
+    held = keyed(lake, "_l")
+    both = held.join(fresh, ["source_file", "_h"], "full")
+    f_ = F.coalesce(F.col("_f"), F.lit(0))
+    l_ = F.coalesce(F.col("_l"), F.lit(0))
+    per = both.groupBy("source_file").agg(
+        F.sum(l_).cast("bigint").alias("n_lake"),
+        F.sum(f_).cast("bigint").alias("n_fresh"),
+        F.sum(F.greatest(l_ - f_, F.lit(0))).cast("bigint").alias("n_stale"),
+        F.sum(F.greatest(f_ - l_, F.lit(0))).cast("bigint").alias("n_fresh_only"),
+    )
+    return per.where((F.col("n_lake") > 0) & (F.col("n_fresh") > 0))

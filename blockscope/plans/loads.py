@@ -24,7 +24,7 @@ from blockscope.operators.summary import gold_daily
 from blockscope.schema import APPS, DAILY_ORDER, LAKE_COLUMNS, PARTITION_COLUMNS
 from blockscope.sources.archive import lake_rows, normalize_lines
 from blockscope.sources.index_sink import DocumentStore
-from blockscope.sources.lake import merge_objects, read_lake
+from blockscope.sources.lake import content_bytes, merge_objects, read_lake, write_sized
 from blockscope.sources.manifest import manifest_rows, read_manifest, read_manifests, write_manifests
 
 
@@ -270,13 +270,6 @@ def reindex_lake_slice(
     return docs
 
 
-def _content_bytes(spark: SparkSession, root: str) -> int:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(path).getLength())
-
-
 def compact_lake(
     spark: SparkSession,
     lake_root: str,
@@ -286,45 +279,21 @@ def compact_lake(
 ) -> DataFrame:
     """Rewrite the lake under ``out_root`` with files near ``target_bytes``.
 
-    Bytes per row are measured from the current files. Each output partition
-    (by default year/application) is split into as many buckets as it needs
-    files, by a hash of the row, and every bucket becomes one shuffle
-    partition: a huge partition is written by many tasks in parallel, a small
-    one by a single task. The new copy is complete and committed before the
-    caller switches readers to it; the old files are not touched. Returns
-    the rewritten rows as read back.
+    Bytes per row are measured from the current files; ``write_sized`` then
+    gives each output partition (by default year/application) as many
+    files as its rows need. The new copy is complete and committed before
+    the caller switches readers to it; the old files are not touched.
+    Returns the rewritten rows as read back.
     """
     keys = list(keys)
     lake = read_lake(spark, lake_root)
     total_rows = lake.count()
     if total_rows == 0:
         return lake
-    bytes_per_row = max(1.0, _content_bytes(spark, lake_root) / total_rows)
+    bytes_per_row = max(1.0, content_bytes(spark, lake_root) / total_rows)
     rows_per_file = max(1, int(target_bytes / bytes_per_row))
-    with_keys = lake.withColumn("year", F.year("date"))
-    sizes = with_keys.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn("_files", F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int"))
-    n_files = int(sizes.agg(F.sum("_files")).first()[0])
-    cond = None
-    for k in keys:
-        c = with_keys[k].eqNullSafe(sizes[k])
-        cond = c if cond is None else cond & c
-    salted = (
-        with_keys.join(sizes.select(*[F.col(k) for k in keys], "_files"), cond)
-        .drop(*[sizes[k] for k in keys])
-        .withColumn("_bucket", F.pmod(F.xxhash64(*LAKE_COLUMNS), F.col("_files")))
-    )
-    (
-        salted.repartition(max(1, n_files), *keys, "_bucket")
-        .drop("_files", "_bucket")
-        .write.partitionBy(*keys)
-        .option("compression", "snappy")
-        .option("maxRecordsPerFile", rows_per_file)
-        .mode("errorifexists")
-        .parquet(out_root)
-    )
-    out = spark.read.parquet(out_root)
-    return out.select(*LAKE_COLUMNS)
+    write_sized(lake.withColumn("year", F.year("date")), out_root, keys, rows_per_file)
+    return spark.read.parquet(out_root).select(*LAKE_COLUMNS)
 
 
 def write_gold_daily(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:

@@ -83,6 +83,11 @@ def file_load_audit(spark: Spark, folder: str) -> DataFrame:
     return catalog.file_load_audit(tables.lines(spark, folder), tables.lake(spark, folder))
 
 
+def object_drift_report(spark: Spark, folder: str) -> DataFrame:
+    """Per object both loaded and still in the archive: stale lake rows."""
+    return catalog.object_drift_report(tables.lines(spark, folder), tables.lake(spark, folder))
+
+
 def listing_gaps(spark: Spark, folder: str) -> DataFrame:
     return catalog.listing_gaps(tables.lines(spark, folder), tables.listing(spark, folder))
 

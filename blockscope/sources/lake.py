@@ -86,6 +86,52 @@ def write_lake(df: DataFrame, root: str, tasks: int | None = None) -> None:
     )
 
 
+def write_sized(
+    df: DataFrame,
+    root: str,
+    keys: list[str],
+    rows_per_file: int,
+    mode: str = "errorifexists",
+) -> None:
+    """Write ``df`` partitioned by ``keys`` in files of about ``rows_per_file`` rows.
+
+    Each output partition is split into as many buckets as it needs files,
+    by a hash of the row, and every bucket becomes one shuffle partition: a
+    huge partition is written by many tasks in parallel, a small one by one
+    task. ``maxRecordsPerFile`` caps any file that a hash collision makes
+    larger.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.withColumn("_files", F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int"))
+    n_files = sizes.agg(F.sum("_files")).first()[0] or 1
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(sizes[k])
+        cond = c if cond is None else cond & c
+    salted = (
+        df.join(sizes.select(*[F.col(k) for k in keys], "_files"), cond)
+        .drop(*[sizes[k] for k in keys])
+        .withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), F.col("_files")))
+    )
+    (
+        salted.repartition(int(n_files), *keys, "_bucket")
+        .drop("_files", "_bucket")
+        .write.partitionBy(*keys)
+        .option("compression", "snappy")
+        .option("maxRecordsPerFile", rows_per_file)
+        .mode(mode)
+        .parquet(root)
+    )
+
+
+def content_bytes(spark: SparkSession, root: str) -> int:
+    """Total bytes of the files under ``root``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
 def overwrite_partitions(df: DataFrame, root: str, tasks: int | None = None) -> None:
     """Replace the partitions present in ``df`` (the plain dynamic overwrite)."""
     write_lake(df, root, tasks)

@@ -77,3 +77,21 @@ def test_file_load_audit(spark, sf001):
         exp[p] = (n_rec, n_lake, status)
     got = {r[0]: (r[1], r[2], r[3]) for r in reports.file_load_audit(spark, sf001).collect()}
     assert got == exp
+
+
+def test_object_drift_report(spark, sf001):
+    fresh = collections.Counter()
+    for r in reports.normalize_archive(spark, sf001).collect():
+        fresh[(r["source_file"], _doc(tuple(r)))] += 1
+    held = collections.Counter((r[11], _doc(r)) for r in _lake(sf001))
+    per = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for k in set(fresh) | set(held):
+        f, h = fresh[k], held[k]
+        e = per[k[0]]
+        e[0] += h
+        e[1] += f
+        e[2] += max(h - f, 0)
+        e[3] += max(f - h, 0)
+    exp = {s: v for s, v in per.items() if v[0] > 0 and v[1] > 0}
+    got = {r[0]: list(r[1:]) for r in reports.object_drift_report(spark, sf001).collect()}
+    assert got == exp

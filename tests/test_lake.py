@@ -126,3 +126,19 @@ def test_merge_reads_only_touched_dates(spark, tmp_dir):
     write_lake(df(spark, [row(D1), row(D2)]), root)
     plan = read_lake(spark, root).where(_date_filter([D2, None]))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2024-01-02" in plan
+
+
+def test_write_sized_caps_rows_per_file_and_keeps_rows(spark, tmp_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from blockscope.sources.lake import write_sized
+
+    rows = [row(D1, app="a", src=f"s{i}") for i in range(95)] + [row(D2, app="b", src=f"t{i}") for i in range(7)]
+    out = f"{tmp_dir}/sized"
+    write_sized(df(spark, rows), out, ["application"], rows_per_file=10)
+    files = glob.glob(f"{out}/application=*/*.parquet")
+    counts = [pq.ParquetFile(f).metadata.num_rows for f in files]
+    assert sum(counts) == 102 and max(counts) <= 10
+    assert len([f for f in files if "application=a" in f]) >= 10
