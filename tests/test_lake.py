@@ -142,3 +142,32 @@ def test_write_sized_caps_rows_per_file_and_keeps_rows(spark, tmp_dir):
     counts = [pq.ParquetFile(f).metadata.num_rows for f in files]
     assert sum(counts) == 102 and max(counts) <= 10
     assert len([f for f in files if "application=a" in f]) >= 10
+
+
+def test_bulk_ndjson_round_trip(spark, tmp_dir):
+    import glob
+    import json
+
+    from blockscope.sources.index_sink import write_bulk_ndjson
+
+    docs = export_documents(df(spark, [row(D1), row(D1), row(None, src="z")]))
+    expected = sorted(tuple(r) for r in docs.collect())
+    write_bulk_ndjson(docs, f"{tmp_dir}/bulk")
+    lines = []
+    for f in sorted(glob.glob(f"{tmp_dir}/bulk/part-*")):
+        with open(f, encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    pairs = [(json.loads(a)["index"], b) for a, b in zip(lines[0::2], lines[1::2])]
+    got = sorted((meta["_index"], meta["_id"], doc) for meta, doc in pairs)
+    assert got == expected
+
+
+def test_document_store_replaces_by_id(spark, tmp_dir):
+    from blockscope.sources.index_sink import DocumentStore
+
+    store = DocumentStore(spark, f"{tmp_dir}/index")
+    docs = export_documents(df(spark, [row(D1), row(D2)]))
+    store.write(docs, batch_id="a")
+    store.write(docs, batch_id="b")  # a retried append
+    store.write(docs, batch_id="a")  # a replayed batch
+    assert sorted(tuple(r) for r in store.read().collect()) == sorted(tuple(r) for r in docs.collect())
