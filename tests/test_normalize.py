@@ -6,6 +6,7 @@ import os
 import re
 
 import duckdb
+import pytest
 
 from blockscope.plans import reports
 from blockscope.sources.archive import lake_rows, normalize_lines
@@ -187,9 +188,11 @@ def _python_rows(folder):
     return out, broken
 
 
-def test_valid_lines_match_an_independent_reading(spark, sf001):
-    expected, broken = _python_rows(sf001)
-    got = bag(reports.normalize_archive(spark, sf001).collect())
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_valid_lines_match_an_independent_reading(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    expected, broken = _python_rows(folder)
+    got = bag(reports.normalize_archive(spark, folder).collect())
     exp = bag(expected)
     assert not exp - got
     # Every broken line gives exactly one further row.

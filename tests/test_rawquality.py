@@ -7,6 +7,7 @@ import os
 import re
 
 import duckdb
+import pytest
 
 from blockscope.plans import reports
 
@@ -48,7 +49,9 @@ def _where(p):
     return day, test
 
 
-def test_raw_quality_report(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_raw_quality_report(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     exp = collections.defaultdict(lambda: [0, 0, 0, 0, 0])
     for p, _, line in _lines(sf001):
         day, test = _where(p)
@@ -71,7 +74,9 @@ def test_raw_quality_report(spark, sf001):
     assert got == dict(exp)
 
 
-def test_quarantine_bad_lines(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_bad_lines(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     exp = {}
     for p, n, line in _lines(sf001):
         _, test = _where(p)
