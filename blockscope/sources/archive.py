@@ -78,13 +78,37 @@ def parse_records(lines: DataFrame, keep: Iterable[str] = ("path",)) -> DataFram
     )
 
 
-def _field(test: Column, column: str) -> Column:
-    expr = None
-    for name, spec in APPS.items():
-        ref = spec.refs()[column]
-        src = F.col("r." + ref.name) if ref.where == "top" else F.col("r.test_keys." + ref.name)
-        expr = F.when(test == name, src) if expr is None else expr.when(test == name, src)
-    return expr
+def project_envelope(record: str = "r") -> list[Column]:
+    """The seven columns every app shares, from a parsed raw record.
+
+    The platform comes from ``annotations``, the date is the day of an exact
+    ``yyyy-MM-dd HH:mm:ss`` time, and the probe fields are renamed.
+    """
+    r = record + "."
+    return [
+        F.col(r + "annotations.platform").alias("platform"),
+        measurement_date(F.col(r + "measurement_start_time")).alias("date"),
+        F.col(r + "probe_asn").alias("autonomous_system_number"),
+        F.col(r + "probe_cc").alias("country"),
+        F.col(r + "probe_network_name").alias("telecommunication_company"),
+        F.col(r + "resolver_network_name").alias("resolver_network"),
+        F.col(r + "test_name").alias("application"),
+    ]
+
+
+def app_fields(test: Column, record: str = "r") -> list[Column]:
+    """status, failure, dns_blocking and tcp_blocking, each read from the raw
+    field the row's app maps it to (see ``APPS``)."""
+    out = []
+    for column in ["status", "failure", "dns_blocking", "tcp_blocking"]:
+        expr = None
+        for name, spec in APPS.items():
+            ref = spec.refs()[column]
+            where = "." if ref.where == "top" else ".test_keys."
+            src = F.col(record + where + ref.name)
+            expr = F.when(test == name, src) if expr is None else expr.when(test == name, src)
+        out.append(expr.alias(column))
+    return out
 
 
 def normalize_lines(
@@ -97,31 +121,20 @@ def normalize_lines(
 
     The app is the object's test directory; lines of any other directory are
     dropped before parsing. ``source_file`` is the object path relative to
-    ``archive_root`` (see ``relative_path``). Copies are kept: the table has no key. ``keep`` names
-    extra input columns (such as ``path``) to carry along.
+    ``archive_root`` (see ``relative_path``). Copies are kept: the table has
+    no key. ``keep`` names extra input columns (such as ``path``) to carry
+    along.
     """
     wanted = list(apps) if apps is not None else list(APPS)
     keep = list(keep)
-    td = test_dir("path")
-    tagged = lines.withColumn("_test_dir", td).where(F.col("_test_dir").isin(wanted))
+    tagged = lines.withColumn("_test_dir", test_dir("path")).where(F.col("_test_dir").isin(wanted))
     parsed = parse_records(tagged, keep=["path", "_test_dir"] + [k for k in keep if k != "path"])
-    t = F.col("_test_dir")
-    out = parsed.select(
-        F.col("r.annotations.platform").alias("platform"),
-        measurement_date(F.col("r.measurement_start_time")).alias("date"),
-        F.col("r.probe_asn").alias("autonomous_system_number"),
-        F.col("r.probe_cc").alias("country"),
-        F.col("r.probe_network_name").alias("telecommunication_company"),
-        F.col("r.resolver_network_name").alias("resolver_network"),
-        F.col("r.test_name").alias("application"),
-        _field(t, "status").alias("status"),
-        _field(t, "failure").alias("failure"),
-        _field(t, "dns_blocking").alias("dns_blocking"),
-        _field(t, "tcp_blocking").alias("tcp_blocking"),
+    return parsed.select(
+        *project_envelope("r"),
+        *app_fields(F.col("_test_dir"), "r"),
         relative_path("path", archive_root).alias("source_file"),
         *[F.col(k) for k in keep],
     )
-    return out
 
 
 def lake_rows(normalized: DataFrame) -> DataFrame:
