@@ -171,3 +171,23 @@ def test_document_store_replaces_by_id(spark, tmp_dir):
     store.write(docs, batch_id="b")  # a retried append
     store.write(docs, batch_id="a")  # a replayed batch
     assert sorted(tuple(r) for r in store.read().collect()) == sorted(tuple(r) for r in docs.collect())
+
+
+def test_merge_order_and_batching_do_not_change_the_lake(spark, tmp_dir):
+    base = [row(D1, src="a"), row(D2, src="b"), row(D1, country="TR", src="c")]
+    batches = {
+        "a": [row(D2, src="a"), row(D2, src="a")],
+        "b": [],
+        "c": [row(D1, country="TR", status="blocked", src="c"), row(D2, app="x", src="c")],
+    }
+    results = []
+    for order in (["a", "b", "c"], ["c", "a", "b"], ["abc"]):
+        root = f"{tmp_dir}/lake-{''.join(order)}"
+        write_lake(df(spark, base), root)
+        for step in order:
+            names = list(step)
+            new = [r for n in names for r in batches[n]]
+            merge_objects(spark, root, df(spark, new), sources(spark, *names))
+        results.append(lake_bag(spark, root))
+    assert results[0] == results[1] == results[2]
+    assert sorted(r[11] for r in results[0]) == ["a", "a", "c", "c"]
