@@ -181,8 +181,8 @@ def test_merge_order_and_batching_do_not_change_the_lake(spark, tmp_dir):
         "c": [row(D1, country="TR", status="blocked", src="c"), row(D2, app="x", src="c")],
     }
     results = []
-    for order in (["a", "b", "c"], ["c", "a", "b"], ["abc"]):
-        root = f"{tmp_dir}/lake-{''.join(order)}"
+    for i, order in enumerate((["a", "b", "c"], ["c", "a", "b"], ["abc"])):
+        root = f"{tmp_dir}/lake-{i}"
         write_lake(df(spark, base), root)
         for step in order:
             names = list(step)
