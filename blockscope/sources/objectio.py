@@ -3,37 +3,49 @@
 from __future__ import annotations
 
 
-def read_objects(batches):
-    """mapInArrow body: read each object's gzip JSON lines on the executor."""
-    import gzip
+def read_objects(batches, lines_per_batch=8192):
+    """mapInArrow body: stream each object's JSON lines on the executor.
+
+    Objects are decompressed as a stream and emitted in Arrow batches of at
+    most ``lines_per_batch`` lines, so a huge object never sits whole in a
+    task's memory. Line ends are \\n, \\r\\n and \\r, as for Hadoop's line
+    reader; undecodable bytes become U+FFFD. A listed object that has vanished
+    gives no lines.
+    """
+    import io
 
     import pyarrow as pa
     from pyarrow import fs as pafs
 
     out_schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
+
+    def emit(uri, start, rows):
+        n = len(rows)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([uri] * n, pa.string()), pa.array(range(start, start + n), pa.int64()), pa.array(rows, pa.string())],
+            schema=out_schema,
+        )
+
     for batch in batches:
         for uri in batch.column("path").to_pylist():
             if uri is None:
                 continue
-            local = uri.replace("s3a://", "s3://", 1)
-            filesystem, p = pafs.FileSystem.from_uri(local)
+            filesystem, p = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
             info = filesystem.get_file_info(p)
-            if info.type == pafs.FileType.NotFound:
+            if info.type == pafs.FileType.NotFound or info.size == 0:
                 continue
-            with filesystem.open_input_stream(p, compression=None) as f:
-                data = f.read()
-            if uri.endswith(".gz") and data:
-                data = gzip.decompress(data)
-            text = data.decode("utf-8", errors="replace")
-            # Line ends are \n, \r\n and \r, as for Hadoop's line reader.
-            rows = text.replace("\r\n", "\n").replace("\r", "\n").split("\n") if text else []
-            if rows and rows[-1] == "":
-                rows.pop()
-            n = len(rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([uri] * n, pa.string()), pa.array(range(n), pa.int64()), pa.array(rows, pa.string())],
-                schema=out_schema,
-            )
+            codec = "gzip" if uri.endswith(".gz") else None
+            with filesystem.open_input_stream(p, compression=codec) as raw:
+                text = io.TextIOWrapper(io.BufferedReader(raw), encoding="utf-8", errors="replace", newline=None)
+                rows, start = [], 0
+                for line in text:
+                    rows.append(line[:-1] if line.endswith("\n") else line)
+                    if len(rows) >= lines_per_batch:
+                        yield emit(uri, start, rows)
+                        start += len(rows)
+                        rows = []
+                if rows:
+                    yield emit(uri, start, rows)
 
 
 def list_objects(batches):

@@ -80,3 +80,19 @@ def test_streaming_summary_counts_each_object_once_across_restarts(spark, tmp_di
     assert sorted(tuple(r) for r in batch.collect()) == sorted(
         tuple(r) for r in archive_stream.read_summary(spark, out).collect()
     )
+
+
+def test_object_reader_streams_lines_in_bounded_batches(tmp_dir):
+    import pyarrow as pa
+
+    from blockscope.sources.objectio import read_objects
+
+    path = os.path.join(tmp_dir, "raw/20240105/10/IR/signal/crlf.jsonl.gz")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as f:
+        f.write(gzip.compress(b'{"a":1}\r\n{"a":2}\r{"a":3}\n\n{"a":\xff}'))
+    paths = pa.RecordBatch.from_arrays([pa.array([path, path + ".gone"])], names=["path"])
+    out = list(read_objects(iter([paths]), lines_per_batch=2))
+    assert [b.num_rows for b in out] == [2, 2, 1]
+    rows = [r for b in out for r in zip(b.column("line_no").to_pylist(), b.column("line").to_pylist())]
+    assert rows == [(0, '{"a":1}'), (1, '{"a":2}'), (2, '{"a":3}'), (3, ""), (4, '{"a":�}')]
