@@ -58,11 +58,19 @@ def read_lake(
 
 
 def lake_exists(spark: SparkSession, root: str) -> bool:
-    """True when ``root`` holds a written lake."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    """True when ``root`` holds a written lake (or object index)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
+    except Exception:
+        # Sessions without JVM access (Spark Connect) ask the Parquet reader.
+        try:
+            spark.read.parquet(root).schema
+            return True
+        except Exception:
+            return False
 
 
 def write_lake(df: DataFrame, root: str, tasks: int | None = None) -> None:
