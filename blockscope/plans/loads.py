@@ -168,13 +168,16 @@ def catch_up_missed_days(
     end_day: str | dt.date | None = None,
     log_root: str | None = None,
     archive_root: str | None = None,
+    log_epoch: str = "2019-01-01",
 ) -> list[str]:
     """Load every archive day after the last loaded one, up to ``end_day``.
 
     One daily refresh per missed day. The archive is asked once which days
     in the range hold objects, so days without objects are skipped without
     a load. The objects of each day are appended to the file log at
-    ``log_root`` when given. Returns the days loaded.
+    ``log_root`` when given, as (path, batch_id, loaded_at) with the run
+    numbered in days from ``log_epoch`` to the run date (the day after the
+    archive day). Returns the days loaded.
     """
     end = _day_text(end_day or yesterday_utc())
     last = last_loaded_day(loaded)
@@ -189,9 +192,13 @@ def catch_up_missed_days(
             for test in DAILY_ORDER:
                 o = archive.day(day, test).select("path").distinct()
                 objs = o if objs is None else objs.unionByName(o)
+            run_date = F.date_add(F.to_date(F.lit(day), "yyyyMMdd"), 1)
             (
-                objs.withColumn("loaded_at", F.current_timestamp())
-                .withColumn("day", F.lit(day))
+                objs.select(
+                    "path",
+                    F.datediff(run_date, F.lit(log_epoch).cast("date")).cast("bigint").alias("batch_id"),
+                    F.current_timestamp().alias("loaded_at"),
+                )
                 .write.mode("append")
                 .parquet(log_root)
             )
