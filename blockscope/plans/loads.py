@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blockscope.functions.paths import archive_day, relative_path
 from blockscope.operators.index import export_documents
 from blockscope.operators.summary import gold_daily
-from blockscope.schema import APPS, DAILY_ORDER, LAKE_COLUMNS, PARTITION_COLUMNS
+from blockscope.schema import APPS, DAILY_ORDER, LAKE_COLUMNS
 from blockscope.sources.archive import lake_rows, normalize_lines
 from blockscope.sources.index_sink import DocumentStore
 from blockscope.sources.lake import content_bytes, merge_objects, read_lake, write_sized
@@ -325,7 +325,6 @@ def write_gold_daily(spark: SparkSession, rows: DataFrame, out_root: str) -> Dat
 
 
 __all__ = [
-    "PARTITION_COLUMNS",
     "backfill_year",
     "bulk_ingest",
     "catch_up_missed_days",
