@@ -24,7 +24,7 @@ from blockscope.operators.summary import gold_daily
 from blockscope.schema import APPS, DAILY_ORDER, LAKE_COLUMNS
 from blockscope.sources.archive import lake_rows, normalize_lines
 from blockscope.sources.index_sink import DocumentStore
-from blockscope.sources.lake import content_bytes, merge_objects, read_lake, write_sized
+from blockscope.sources.lake import merge_objects, read_lake, rows_per_file_for, write_sized
 from blockscope.sources.manifest import manifest_rows, read_manifest, read_manifests, write_manifests
 
 
@@ -297,8 +297,7 @@ def compact_lake(
     total_rows = lake.count()
     if total_rows == 0:
         return lake
-    bytes_per_row = max(1.0, content_bytes(spark, lake_root) / total_rows)
-    rows_per_file = max(1, int(target_bytes / bytes_per_row))
+    rows_per_file = rows_per_file_for(spark, lake_root, total_rows, target_bytes)
     write_sized(lake.withColumn("year", F.year("date")), out_root, keys, rows_per_file)
     return spark.read.parquet(out_root).select(*LAKE_COLUMNS)
 

@@ -94,6 +94,13 @@ def write_lake(df: DataFrame, root: str, tasks: int | None = None) -> None:
     )
 
 
+def rows_per_file_for(spark: SparkSession, source_root: str, rows: int, target_bytes: int) -> int:
+    """Rows per file that give files near ``target_bytes``, measured from the
+    bytes per row of the files under ``source_root`` holding ``rows`` rows."""
+    bytes_per_row = max(1.0, content_bytes(spark, source_root) / max(1, rows))
+    return max(1, int(target_bytes / bytes_per_row))
+
+
 def write_sized(
     df: DataFrame,
     root: str,
@@ -103,6 +110,8 @@ def write_sized(
 ) -> None:
     """Write ``df`` partitioned by ``keys`` in files of about ``rows_per_file`` rows.
 
+    ``rows_per_file_for`` turns a byte target into rows from measured files.
+
     Each output partition is split into as many buckets as it needs files,
     by a hash of the row, and every bucket becomes one shuffle partition: a
     huge partition is written by many tasks in parallel, a small one by one
