@@ -170,6 +170,15 @@ def _stage(df: DataFrame) -> DataFrame:
     in the shared checkpoint folder cuts that lineage, so a lost executor
     never re-reads files the commit has already replaced.
     """
+    try:
+        folder = df.sparkSession.sparkContext.getCheckpointDir()
+    except Exception:
+        folder = "unknown"
+    if folder is None:
+        raise ValueError(
+            "lake merges stage their result in the checkpoint folder: set spark.checkpoint.dir "
+            "(or SparkContext.setCheckpointDir) to a folder every executor can reach"
+        )
     return df.checkpoint(eager=True)
 
 
