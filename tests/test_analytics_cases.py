@@ -115,3 +115,31 @@ def test_approx_top_failures_keeps_heavy_hitters(spark):
     got = [(r["failure"], r["est_count"]) for r in sketches.approx_top_failures(rows(spark, spec)).collect()]
     assert got[:2] == [("reset", 60), ("timeout", 30)]
     assert len(got) <= 10
+
+
+def test_changepoint_found_once_at_a_step(spark):
+    from blockscope.operators.timeline import blocking_changepoints
+
+    start = datetime.date(2024, 1, 1)
+    spec = []
+    for i in range(60):
+        day = start + datetime.timedelta(days=i)
+        status = "ok" if i < 30 else "blocked"  # the app becomes blocked on day 30
+        spec += [(day, "IR", "a", status, None, None, None)] * 5
+        spec += [(day, "TR", "a", "ok", None, None, None)] * 5  # steady: no changepoint
+    got = [(r["country"], r["date"], r["direction"]) for r in blocking_changepoints(rows(spark, spec)).collect()]
+    assert got == [("IR", start + datetime.timedelta(days=30), "up")]
+
+
+def test_clusters_separate_blocked_from_open_countries(spark):
+    from blockscope.operators.clusters import country_blocking_clusters
+
+    spec = []
+    for c in ["AA", "AB", "AC"]:
+        spec += [(d("2024-03-01"), c, a, "blocked", None, None, None) for a in ["whatsapp", "signal"]] * 4
+    for c in ["ZA", "ZB", "ZC"]:
+        spec += [(d("2024-03-01"), c, a, "ok", None, None, None) for a in ["whatsapp", "signal"]] * 4
+    got = {r["country"]: r["cluster"] for r in country_blocking_clusters(rows(spark, spec), k=2).collect()}
+    assert got["AA"] == got["AB"] == got["AC"]
+    assert got["ZA"] == got["ZB"] == got["ZC"]
+    assert got["AA"] > got["ZA"]  # clusters are numbered by rising blocking rate
