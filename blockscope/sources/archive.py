@@ -65,15 +65,22 @@ def parse_records(lines: DataFrame, keep: Iterable[str] = ("path",)) -> DataFram
     plain = F.struct(*[F.col("_first." + f.name).alias(f.name) for f in schema.fields])
     odd = F.col("_first." + _BAD).isNotNull()
     broken = odd & ~is_valid_json("line")
-    text = F.coalesce(_salvage(F.when(broken, F.col("line"))), F.col("line"))
-    as_array = F.from_json(F.col("_text"), T.ArrayType(schema))
-    as_record = F.from_json(F.col("_text"), schema)
-    careful = F.coalesce(as_array, F.array(as_record))
+    salvaged = _salvage(F.when(broken, F.col("line")))
+    # A valid array gives one record per element; an element that is not an
+    # object gives an all-NULL record.
+    elements = F.from_json(F.col("line"), T.ArrayType(T.StringType()))
+    per_element = F.transform(elements, lambda e: F.from_json(e, schema))
+    is_array = F.regexp_extract(F.col("line"), r"^\s*(\S)", 1) == "["
+    careful = (
+        F.when(broken, F.array(F.from_json(F.col("_salvaged"), schema)))
+        .when(is_array, per_element)
+        .otherwise(F.array(F.from_json(F.col("line"), schema)))
+    )
     records = F.when(odd, careful).otherwise(F.array(plain))
     return (
         lines.where(~is_blank("line"))
         .withColumn("_first", first)
-        .withColumn("_text", text)
+        .withColumn("_salvaged", salvaged)
         .select(*keep, F.explode(records).alias("r"))
     )
 

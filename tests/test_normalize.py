@@ -197,3 +197,9 @@ def test_valid_lines_match_an_independent_reading(spark, data_root, scale):
     assert not exp - got
     # Every broken line gives exactly one further row.
     assert sum((got - exp).values()) == broken
+
+
+def test_mixed_array_gives_one_row_per_element(spark):
+    a = envelope("whatsapp", probe_cc="A1")
+    rows = run(spark, [(path("whatsapp"), json.dumps([a, 5, None]))])
+    assert sorted(str(r["country"]) for r in rows) == ["A1", "None", "None"]
