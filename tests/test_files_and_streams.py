@@ -96,3 +96,11 @@ def test_object_reader_streams_lines_in_bounded_batches(tmp_dir):
     assert [b.num_rows for b in out] == [2, 2, 1]
     rows = [r for b in out for r in zip(b.column("line_no").to_pylist(), b.column("line").to_pylist())]
     assert rows == [(0, '{"a":1}'), (1, '{"a":2}'), (2, '{"a":3}'), (3, ""), (4, '{"a":�}')]
+
+
+def test_day_prefixes_cover_every_calendar_day(spark):
+    year = day_prefixes(spark, "2024-01-01", "2024-12-31", "s3a://bucket/")
+    assert year.count() == 366
+    first = year.orderBy("day").first()
+    assert first["prefix"] == "s3a://bucket/raw/20240101/"
+    assert day_prefixes(spark, "2020-01-01", "2025-12-31", "s3a://bucket").count() == 2192
