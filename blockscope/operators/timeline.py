@@ -204,3 +204,44 @@ def blocking_changepoints(
             "n_after",
         )
     )
+
+
+def current_status(df: DataFrame, keys=KEYS) -> DataFrame:
+    """Where each group stands now: its latest measured day and blocking rates.
+
+    For every group: ``last_date`` (latest dated row), the blocking rate on
+    that day, and over the 7 and 30 calendar days ending on it, with the
+    verdict count behind each. Built from the daily table with one aggregate
+    and one join, so it is cheap however long the history.
+    """
+    d = daily_verdicts(df, keys)
+    last = d.groupBy(*keys).agg(F.max("day").alias("_last"))
+    cond = None
+    for k in keys:
+        c = d[k].eqNullSafe(last[k])
+        cond = c if cond is None else cond & c
+    joined = d.join(last, cond).drop(*[last[k] for k in keys])
+    age = F.col("_last") - F.col("day")
+
+    def total(col, window):
+        return F.sum(F.when(age < window, F.col(col)).otherwise(0)).cast("bigint")
+
+    agg = joined.groupBy(*keys).agg(
+        F.max("date").alias("last_date"),
+        total("n_blocked", 1).alias("_b1"),
+        total("n_verdicts", 1).alias("n_verdicts_day"),
+        total("n_blocked", 7).alias("_b7"),
+        total("n_verdicts", 7).alias("n_verdicts_7d"),
+        total("n_blocked", 30).alias("_b30"),
+        total("n_verdicts", 30).alias("n_verdicts_30d"),
+    )
+    return agg.select(
+        *keys,
+        "last_date",
+        rate("_b1", "n_verdicts_day").alias("blocking_rate_day"),
+        "n_verdicts_day",
+        rate("_b7", "n_verdicts_7d").alias("blocking_rate_7d"),
+        "n_verdicts_7d",
+        rate("_b30", "n_verdicts_30d").alias("blocking_rate_30d"),
+        "n_verdicts_30d",
+    )

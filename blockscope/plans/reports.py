@@ -247,6 +247,12 @@ def blocking_changepoints(spark: Spark, folder: str) -> DataFrame:
     return timeline.blocking_changepoints(tables.lake(spark, folder))
 
 
+def current_status_by_country_app(spark: Spark, folder: str) -> DataFrame:
+    """Per country and app: the latest measured day and the blocking rate on it
+    and over the 7 and 30 calendar days ending on it."""
+    return timeline.current_status(tables.lake(spark, folder))
+
+
 def top_blocking_networks(spark: Spark, folder: str) -> DataFrame:
     """The ten networks per country with the highest blocking rate (at least 30 verdicts), all apps pooled."""
     return coverage.top_blocking_networks(tables.lake(spark, folder))

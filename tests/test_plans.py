@@ -11,7 +11,7 @@ LAKE_REPORTS = [
     "accessibility_trend_monthly", "accessibility_trend_yearly", "accessibility_shift",
     "blocking_heatmap_country_app", "blocking_heatmap_country_year", "blocking_method_trend",
     "blocking_method_peak", "dns_vs_tcp_by_country", "search_measurements", "rolling_blocking_rate_7d",
-    "accessibility_drop_alerts", "first_blocking_onset", "top_blocking_networks", "blocking_episodes",
+    "accessibility_drop_alerts", "first_blocking_onset", "top_blocking_networks", "blocking_episodes", "current_status_by_country_app",
     "coverage_gaps", "measurement_volume_daily", "network_coverage_monthly", "platform_mix_by_country",
     "network_name_variants", "lake_partition_inventory", "export_search_documents", "index_stats",
     "lake_index_reconcile", "stratified_sample_measurements", "approx_distinct_networks", "approx_top_failures",
