@@ -104,3 +104,18 @@ def test_day_prefixes_cover_every_calendar_day(spark):
     first = year.orderBy("day").first()
     assert first["prefix"] == "s3a://bucket/raw/20240101/"
     assert day_prefixes(spark, "2020-01-01", "2025-12-31", "s3a://bucket").count() == 2192
+
+
+def test_command_line_daily_load(spark, tmp_dir):
+    from blockscope.__main__ import main
+    from blockscope.sources.lake import read_lake
+
+    archive = tmp_dir + "/archive"
+    put(archive, "raw/20240105/10/IR/signal/a.jsonl.gz", [record("IR", "ok"), record("IR", "blocked")])
+    put(archive, "raw/20240105/11/TR/whatsapp/b.jsonl.gz", [])
+    main(["daily", "--archive", archive, "--lake", tmp_dir + "/lake", "--index", tmp_dir + "/index", "--day", "20240105"])
+    rows = read_lake(spark, tmp_dir + "/lake").collect()
+    assert sorted(r["status"] for r in rows) == ["blocked", "ok"]
+    assert {r["source_file"] for r in rows} == {"raw/20240105/10/IR/signal/a.jsonl.gz"}
+    main(["daily", "--archive", archive, "--lake", tmp_dir + "/lake", "--index", tmp_dir + "/index", "--day", "20240105"])
+    assert len(read_lake(spark, tmp_dir + "/lake").collect()) == 2
