@@ -53,7 +53,11 @@ def listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, MEASUREMENT_LAKE)
+    """The measurement table in lake column order, whether stored flat or as
+    a Hive-partitioned folder (whose partition columns come last on read)."""
+    from blockscope.schema import LAKE_COLUMNS
+
+    return read_table(spark, folder, MEASUREMENT_LAKE).select(*LAKE_COLUMNS)
 
 
 def loaded(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,8 @@ def test_summary_reads_only_the_columns_it_uses(spark, sf001):
     df = reports.blocking_summary_country_app(spark, sf001)
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "source_file" not in scan and "telecommunication_company" not in scan
-    assert "HashAggregate" in scan
+    # Counts are combined map-side before the shuffle, so a hot key costs one row per task.
+    assert "partial_count" in scan and "partial_sum" in scan
 
 
 def test_search_pushes_filters_into_the_scan(spark, sf001):
