@@ -245,6 +245,12 @@ def _index_entries(rows: DataFrame) -> DataFrame:
     )
 
 
+def _by_day(spark: SparkSession, entries: DataFrame) -> DataFrame:
+    # Index entries are small and spread over many day folders; a fixed hash
+    # repartition writes the folders from many tasks at once.
+    return entries.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "day")
+
+
 def build_object_index(spark: SparkSession, root: str) -> None:
     """(Re)build the object index of a lake with one scan of two columns.
 
@@ -254,7 +260,7 @@ def build_object_index(spark: SparkSession, root: str) -> None:
     """
     lake = read_lake(spark, root).select("source_file", *PARTITION_COLUMNS)
     (
-        _index_entries(lake)
+        _by_day(spark, _index_entries(lake))
         .write.partitionBy("day")
         .mode("overwrite")
         .parquet(object_index_path(root))
@@ -333,7 +339,8 @@ def merge_objects(
     kept_entries = idx.join(sources.select("source_file"), "source_file", "left_anti")
     entries = _stage(kept_entries.select(*_index_entries(new).columns).unionByName(_index_entries(new)))
     (
-        entries.write.partitionBy("day")
+        _by_day(spark, entries)
+        .write.partitionBy("day")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .parquet(object_index_path(root))
