@@ -119,3 +119,31 @@ def test_command_line_daily_load(spark, tmp_dir):
     assert {r["source_file"] for r in rows} == {"raw/20240105/10/IR/signal/a.jsonl.gz"}
     main(["daily", "--archive", archive, "--lake", tmp_dir + "/lake", "--index", tmp_dir + "/index", "--day", "20240105"])
     assert len(read_lake(spark, tmp_dir + "/lake").collect()) == 2
+
+
+def test_listing_manifests_and_bulk_load_from_files(spark, tmp_dir):
+    from blockscope.plans import loads
+    from blockscope.sources.lake import read_lake
+
+    root = tmp_dir + "/archive/"
+    put(root, "raw/20240105/10/IR/signal/a.jsonl.gz", [record("IR", "ok"), record("IR", "ok")])  # a real copy
+    put(root, "raw/20241231/23/TR/signal/b.jsonl.gz", [record("TR", "blocked")])
+    put(root, "raw/20250101/00/TR/signal/c.jsonl.gz", [record("TR", "ok")])  # other year
+    put(root, "raw/20240105/10/IR/signal/d.jsonl.gz.tmp", [record("IR", "ok")])  # leftover, not listed
+    put(root, "raw/20240105/10/IR/whatsapp/e.jsonl.gz", [record("IR", "ok")])  # other app
+    listing = list_prefixes(day_prefixes(spark, "2024-01-01", "2025-01-31", root))
+    manifests = tmp_dir + "/manifests"
+    rows = loads.extract_file_manifests(listing, manifests, years=[2024, 2025]).collect()
+    assert sorted((r["year"], r["test"], os.path.basename(r["path"])) for r in rows) == [
+        (2024, "signal", "a.jsonl.gz"), (2024, "signal", "b.jsonl.gz"),
+        (2024, "whatsapp", "e.jsonl.gz"), (2025, "signal", "c.jsonl.gz"),
+    ]
+    lake = tmp_dir + "/lake"
+    loads.bulk_ingest(spark, ObjectStore(spark, root), manifests, lake, 2024, "signal", root)
+    loads.bulk_ingest(spark, ObjectStore(spark, root), manifests, lake, 2024, "signal", root)  # rerun
+    got = sorted((r["country"], r["status"], r["source_file"]) for r in read_lake(spark, lake).collect())
+    assert got == [
+        ("IR", "ok", "raw/20240105/10/IR/signal/a.jsonl.gz"),
+        ("IR", "ok", "raw/20240105/10/IR/signal/a.jsonl.gz"),
+        ("TR", "blocked", "raw/20241231/23/TR/signal/b.jsonl.gz"),
+    ]
