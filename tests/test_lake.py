@@ -191,3 +191,19 @@ def test_merge_order_and_batching_do_not_change_the_lake(spark, tmp_dir):
         results.append(lake_bag(spark, root))
     assert results[0] == results[1] == results[2]
     assert sorted(r[11] for r in results[0]) == ["a", "a", "c", "c"]
+
+
+def test_reindex_slice_reads_only_its_rows_and_keeps_ids(spark, tmp_dir):
+    from blockscope.plans.loads import reindex_lake_slice
+    from blockscope.sources.index_sink import DocumentStore
+
+    root = f"{tmp_dir}/lake"
+    y25 = datetime.date(2025, 3, 1)
+    write_lake(df(spark, [row(y25, app="whatsapp"), row(y25, app="whatsapp"), row(y25, app="signal"),
+                          row(D1, app="whatsapp"), row(None, app="whatsapp", src="u")]), root)
+    store = DocumentStore(spark, f"{tmp_dir}/index")
+    first = sorted(tuple(r) for r in reindex_lake_slice(spark, root, store).collect())
+    again = sorted(tuple(r) for r in reindex_lake_slice(spark, root, store).collect())
+    assert first == again and len(first) == 2 and len({r[1] for r in first}) == 2
+    assert {r[0] for r in first} == {"measurements-2025"}
+    assert sorted(tuple(r) for r in store.read().collect()) == first
