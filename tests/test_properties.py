@@ -54,3 +54,34 @@ def test_verdict_counts_sum_to_n(spark, rows):
         assert r["n_blocked"] + r["n_accessible"] + r["n_unknown"] == r["n"]
         if r["blocking_rate"] is not None:
             assert abs(r["blocking_rate"] + r["accessibility_rate"] - 1) < 1e-12
+
+
+def _python_date(t):
+    import datetime
+    import re
+
+    if t is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", t):
+        return None
+    try:
+        return datetime.datetime.strptime(t, "%Y-%m-%d %H:%M:%S").date()
+    except ValueError:
+        return None
+
+
+digits = st.integers(min_value=0, max_value=99)
+times = st.builds(
+    lambda y, mo, d, h, mi, s, sep, tail: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{tail}",
+    st.integers(min_value=1900, max_value=2100), st.integers(0, 13), st.integers(0, 32),
+    st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+    st.sampled_from([" ", " ", " ", "T", "  "]), st.sampled_from(["", "", "", ".123", "Z", " "]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(times, st.text(max_size=20), st.none()), min_size=50, max_size=200))
+def test_measurement_date_matches_a_strict_reading(spark, values):
+    from blockscope.functions.dates import measurement_date
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+    got = {r["i"]: r["d"] for r in df.select("i", measurement_date("t").alias("d")).collect()}
+    assert got == {i: _python_date(v) for i, v in enumerate(values)}
