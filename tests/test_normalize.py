@@ -203,3 +203,19 @@ def test_mixed_array_gives_one_row_per_element(spark):
     a = envelope("whatsapp", probe_cc="A1")
     rows = run(spark, [(path("whatsapp"), json.dumps([a, 5, None]))])
     assert sorted(str(r["country"]) for r in rows) == ["A1", "None", "None"]
+
+
+def test_normalize_app_and_union_apps(spark):
+    from blockscope.sources.archive import normalize_app, union_apps
+
+    keys = {"whatsapp_web_status": "ok", "signal_backend_status": "blocked"}
+    lines = spark.createDataFrame(
+        [(path("whatsapp"), 0, json.dumps(envelope("whatsapp", test_keys=keys))),
+         (path("signal"), 0, json.dumps(envelope("signal", test_keys=keys)))],
+        "path string, line_no bigint, line string",
+    )
+    wa = normalize_app(lines, "whatsapp", ROOT)
+    sg = normalize_app(lines, "signal", ROOT)
+    assert [r["status"] for r in wa.collect()] == ["ok"]
+    both = union_apps(wa, sg.select(*reversed(sg.columns)))
+    assert sorted((r["application"], r["status"]) for r in both.collect()) == [("signal", "blocked"), ("whatsapp", "ok")]
