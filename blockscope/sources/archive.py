@@ -214,11 +214,18 @@ class ObjectStore:
         return wanted.repartition(n, "path").mapInArrow(objectio.read_objects, RAW_LINES_SCHEMA)
 
     def list_day(self, day: str, test: str) -> DataFrame:
-        """Paths under ``raw/<day>/*/*/<test>/`` ending in ``.jsonl.gz``."""
-        from blockscope.sources.listing import list_prefixes
-
-        prefixes = self.spark.createDataFrame([(self.root + f"raw/{day}/",)], "prefix string")
-        listed = list_prefixes(prefixes)
+        """Paths under ``raw/<day>/*/*/<test>/`` ending in ``.jsonl.gz``.
+
+        The hour and country folders are expanded level by level on the
+        executors, and only the ``<hour>/<country>/<test>/`` folders are
+        listed, so other tests' objects of the day are never enumerated.
+        """
+        from blockscope.sources.listing import list_prefixes, list_subfolders
+
+        day_prefix = self.spark.createDataFrame([(self.root + f"raw/{day}/",)], "prefix string")
+        countries = list_subfolders(list_subfolders(day_prefix))
+        tests = countries.select(F.concat(F.col("prefix"), F.lit(test + "/")).alias("prefix"))
+        listed = list_prefixes(tests)
         return listed.where(
             (test_dir("path") == test) & F.col("path").endswith(".jsonl.gz")
         ).select("path")

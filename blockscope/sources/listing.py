@@ -42,3 +42,12 @@ def list_prefixes(prefixes: DataFrame, tasks: int | None = None) -> DataFrame:
     spark = prefixes.sparkSession
     n = tasks or max(1, spark.sparkContext.defaultParallelism)
     return prefixes.select("prefix").repartition(n).mapInArrow(objectio.list_objects, LISTING_SCHEMA)
+
+
+def list_subfolders(prefixes: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The folders directly under each prefix (column ``prefix``), listed on
+    the executors."""
+    spark = prefixes.sparkSession
+    n = tasks or max(1, spark.sparkContext.defaultParallelism)
+    schema = T.StructType([T.StructField("prefix", T.StringType(), False)])
+    return prefixes.select("prefix").repartition(n).mapInArrow(objectio.list_children, schema)

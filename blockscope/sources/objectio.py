@@ -78,3 +78,21 @@ def list_objects(batches):
             [pa.array(paths, pa.string()), pa.array(sizes, pa.int64()), pa.array(times, pa.string())],
             schema=out_schema,
         )
+
+
+def list_children(batches):
+    """mapInArrow body: the sub-folders directly under each prefix."""
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+
+    out_schema = pa.schema([("prefix", pa.string())])
+    for batch in batches:
+        found = []
+        for prefix in batch.column("prefix").to_pylist():
+            filesystem, base = pafs.FileSystem.from_uri(prefix.replace("s3a://", "s3://", 1))
+            sel = pafs.FileSelector(base, recursive=False, allow_not_found=True)
+            for info in filesystem.get_file_info(sel):
+                if info.type == pafs.FileType.Directory:
+                    name = info.path.rstrip("/").rsplit("/", 1)[-1]
+                    found.append(prefix.rstrip("/") + "/" + name + "/")
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], schema=out_schema)
