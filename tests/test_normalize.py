@@ -219,3 +219,19 @@ def test_normalize_app_and_union_apps(spark):
     assert [r["status"] for r in wa.collect()] == ["ok"]
     both = union_apps(wa, sg.select(*reversed(sg.columns)))
     assert sorted((r["application"], r["status"]) for r in both.collect()) == [("signal", "blocked"), ("whatsapp", "ok")]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from blockscope.plans import reports
+
+    folder = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        out = []
+        for tz in ["UTC", "Asia/Kolkata", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            out.append((bag(reports.normalize_archive(spark, folder).collect()),
+                        bag(reports.export_search_documents(spark, folder).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out[0] == out[1] == out[2]
