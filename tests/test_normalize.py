@@ -235,3 +235,20 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert out[0] == out[1] == out[2]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, data_root):
+    from blockscope.plans import reports
+
+    folder = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        out = []
+        for ansi in ["true", "false"]:
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            out.append((bag(reports.normalize_archive(spark, folder).collect()),
+                        bag(reports.blocking_summary_country_app(spark, folder).collect()),
+                        bag(reports.raw_quality_report(spark, folder).collect())))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert out[0] == out[1]
