@@ -7,13 +7,13 @@ in sum. That keeps gaps of all sizes in stock, so that later documents find one
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +23,10 @@ from blockscope.llm.staging import staged
 
 SEQUENCE_LENGTH = 2_048
 END_OF_DOCUMENT = b"\0\0\0\0"
-#: How byte-level BPE cuts a text before it merges; pieces are encoded independently of each other.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Encoded pieces that a worker remembers, at about 150 bytes each.
+#: Spaces with white space on both sides. Byte-level BPE never merges across the start of a space and
+#: a word, so texts are encoded word by word unless they hold such a run, which it cuts elsewhere.
+SPACE_RUN = re.compile(r"\s \s")
+#: Encoded words that a worker remembers, at about 150 bytes each.
 REMEMBERED = 300_000
 #: Pieces of documents that one task packs; the open sequences it ends with are its only waste.
 PIECES_PER_TASK = 60_000
@@ -39,21 +40,30 @@ PIECE = T.StructType([
 
 
 class _Encoded(dict):
-    """Token ids of text pieces, as little-endian 32-bit numbers, encoded when first asked for."""
+    """Token ids of words with a space before them, as little-endian 32-bit numbers, encoded when first asked for."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
 
-    def __missing__(self, piece: str) -> bytes:
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(piece) <= 64:
-            self[piece] = ids
+        ids = self.encode(f" {word}")
+        if len(word) <= 64:
+            self[word] = ids
         return ids
 
+    def document(self, text: str) -> bytes:
+        if SPACE_RUN.search(text):
+            return self.encode(text)
+        first, *words = text.split(" ")
+        return self.encode(first) + b"".join(map(self.__getitem__, words))
+
 
 @lru_cache(maxsize=1)
 def _encoded(tokenizer_json: str) -> _Encoded:
@@ -83,8 +93,7 @@ def token_pieces(text: Column, tokenizer_json: str, length: int = SEQUENCE_LENGT
         encoded = _encoded(tokenizer_json)
         rows = []
         for text in texts:
-            ids = b"".join(map(encoded.__getitem__, PIECES.findall(text.as_py() or "")))
-            rows.append(_cut(ids + END_OF_DOCUMENT, length))
+            rows.append(_cut(encoded.document(text.as_py() or "") + END_OF_DOCUMENT, length))
         kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
         return pa.array(rows, pa.list_(kind))
 
@@ -120,18 +129,24 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequences, offsets
 
 
+def _orders(lengths: np.ndarray, capacity: int) -> list[np.ndarray]:
+    """Orders worth trying: longest first, and mixed until short pieces fill the gaps that arose."""
+    fillers = lengths <= capacity // 10
+    return [np.argsort(-lengths, kind="stable"), np.lexsort((np.where(fillers, -lengths, 0), fillers))]
+
+
 def _pack(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Packs a task's pieces: in mixed order, so that all gaps arise, then short ones, longest first, to fill them."""
+    """Packs a task's pieces in each order and keeps the result with the fewest sequences."""
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
         return
     table = pa.Table.from_batches(batches).sort_by([("ids_crc32", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
     lengths = table["length"].to_numpy()
-    fillers = lengths <= capacity // 10
-    table = table.take(pa.array(np.lexsort((np.where(fillers, -lengths, 0), fillers))))
-    sequences, offsets = place(table["length"].to_numpy(), capacity)
+    tried = [(order, *place(lengths[order], capacity)) for order in _orders(lengths, capacity)]
+    order, sequences, offsets = min(tried, key=lambda result: result[1].max())
     numbered = pa.array(sequences + (table["task"][0].as_py() << 32))
-    yield from table.drop(["task"]).append_column("sequence_id", numbered).append_column("offset", pa.array(offsets)).to_batches()
+    table = table.take(pa.array(order)).drop(["task"])
+    yield from table.append_column("sequence_id", numbered).append_column("offset", pa.array(offsets)).to_batches()
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE_LENGTH) -> DataFrame:

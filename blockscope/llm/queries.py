@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blockscope.llm.decontamination import find_contaminated
 from blockscope.llm.importance_sampling import sample_like_target
 from blockscope.llm.line_dedup import drop_boilerplate
+from blockscope.llm.lm_scoring import score_fluency
 from blockscope.llm.packing import pack_documents
 from blockscope.llm.personal_data import find_personal_data
 from blockscope.llm.secret_scan import find_secrets
@@ -43,6 +44,11 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     return drop_boilerplate(_table(spark, folder, "documents"), host="source").select("doc_id", "source", "text")
 
 
+def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How fluent every document is under a bigram model of all documents."""
+    return score_fluency(_table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids, packed into training sequences."""
     return pack_documents(_table(spark, folder, "documents"))
