@@ -6,6 +6,7 @@ in sum. That keeps gaps of all sizes in stock, so that later documents find one
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -14,15 +15,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from blockscope.llm.staging import staged
 
 SEQUENCE_LENGTH = 2_048
 END_OF_DOCUMENT = b"\0\0\0\0"
+#: How byte-level BPE cuts a text before it merges.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Spaces with white space on both sides. Byte-level BPE never merges across the start of a space and
 #: a word, so texts are encoded word by word unless they hold such a run, which it cuts elsewhere.
 SPACE_RUN = re.compile(r"\s \s")
@@ -39,16 +42,28 @@ PIECE = T.StructType([
 ])
 
 
+def _byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """The vocabulary of a byte-level BPE file by bytes; ids are in the order of the merges.
+
+    The file writes printable bytes as themselves and all others as the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
+    content = json.loads(tokenizer_json)
+    special = {token["content"] for token in content["added_tokens"]}
+    return {bytes(map(byte_of.__getitem__, token)): rank for token, rank in content["model"]["vocab"].items() if token not in special}
+
+
 class _Encoded(dict):
     """Token ids of words with a space before them, as little-endian 32-bit numbers, encoded when first asked for."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=_byte_ranks(tokenizer_json), special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
