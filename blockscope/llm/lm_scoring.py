@@ -10,14 +10,18 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BACKOFF = 0.4
-#: Words that the model tells apart; all others count as one unknown word. About 5 MB a worker.
-VOCABULARY = 50_000
+#: Words that occur this often for each character of the corpus are told apart; all others count as one
+#: unknown word. As a word and the space after it take two characters, no corpus has more than 250,000.
+MIN_RATE = 1 / 500_000
+#: Distinct words that a task counts before it passes the counts on.
+COUNTED_AT_ONCE = 100_000
 #: A pair is one number: the first word's id above this many bits, the second word's below.
 ID_BITS = 20
 UNKNOWN, START = 0, (1 << ID_BITS) - 1
@@ -26,22 +30,30 @@ PAIR = T.StructType([T.StructField("pair", T.LongType()), T.StructField("n", T.I
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per batch of texts; the row without a word has the number of all words."""
+    """Counts of words, in parts; rows without a word have the number of all words."""
+    counts: Counter[str | None] = Counter()
+
+    def part() -> pa.RecordBatch:
+        counts[None] = counts.total()
+        return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
     for batch in batches:
-        counts: Counter[str | None] = Counter()
         for text in batch["text"]:
             counts.update((text.as_py() or "").lower().split())
-        counts[None] = counts.total()
-        yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+            if len(counts) >= COUNTED_AT_ONCE:
+                yield part()
+                counts.clear()
+    yield part()
 
 
-def learn_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> tuple[dict[str, int], list[int]]:
-    """Ids from 1 for the ``size`` commonest words, and the count of each id; id 0 is every other word."""
+def learn_vocabulary(docs: DataFrame, min_rate: float = MIN_RATE) -> tuple[dict[str, int], list[int]]:
+    """Ids from 1 for the common words, and the count of each id; id 0 is every other word."""
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     counts = docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.col("word").isNotNull(), F.desc("n"), "word").limit(size + 1).collect()
-    words = {row.word: place for place, row in enumerate(rows) if place}
-    total = rows[0].n if rows else 0
-    return words, [total - sum(row.n for row in rows[1:]), *(row.n for row in rows[1:])]
+    found = {row.word: row.n for row in counts.where((F.col("n") >= min_rate * characters) | F.col("word").isNull()).collect()}
+    total = found.pop(None, 0)
+    words = sorted(found)
+    return {word: place for place, word in enumerate(words, 1)}, [total - sum(found.values()), *(found[word] for word in words)]
 
 
 def word_pairs(text: Column, words: dict[str, int]) -> Column:
@@ -49,17 +61,19 @@ def word_pairs(text: Column, words: dict[str, int]) -> Column:
 
     @F.arrow_udf(returnType=T.ArrayType(PAIR))
     def pairs(texts: pa.Array) -> pa.Array:
-        rows = []
+        found, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for text in texts:
-            ids = [words.get(word, UNKNOWN) for word in (text.as_py() or "").lower().split()]
-            found = Counter((first << ID_BITS) | second for first, second in zip([START, *ids], ids))
-            rows.append([{"pair": pair, "n": n} for pair, n in found.items()])
-        return pa.array(rows, pa.list_(pa.struct([("pair", pa.int64()), ("n", pa.int32())])))
+            ids = np.array([START, *(words.get(word, UNKNOWN) for word in (text.as_py() or "").lower().split())], dtype=np.int64)
+            distinct, n = np.unique(ids[:-1] << ID_BITS | ids[1:], return_counts=True)
+            found.append(distinct)
+            counts.append(n)
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(counts).astype(np.int32))], names=["pair", "n"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([len(own) for own in found]), pa.int32()), rows)
 
     return pairs(text)
 
 
-def score_fluency(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def score_fluency(docs: DataFrame, min_rate: float = MIN_RATE) -> DataFrame:
     """One row per doc_id: doc_id, words and score, the mean log10 of stupid-backoff scores per word.
 
     A pair that other documents also have scores its count there over the first word's count; any
@@ -70,7 +84,7 @@ def score_fluency(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     Every document sends a pair once, however often it has it. So no pair, not even that of two
     unknown words, has more rows than there are documents.
     """
-    words, counts = learn_vocabulary(docs, vocabulary)
+    words, counts = learn_vocabulary(docs, min_rate)
     spark = docs.sparkSession
     total = max(sum(counts), 1)
     known = F.broadcast(spark.createDataFrame([*enumerate(counts), (START, docs.count())], "id long, times long"))
