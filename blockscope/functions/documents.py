@@ -33,7 +33,7 @@ def with_documents(df: DataFrame, prefix: str = DEFAULT_INDEX_PREFIX) -> DataFra
     return df.withColumn("index", index_name("date", prefix)).withColumn("doc", document())
 
 
-def assign_doc_ids(docs: DataFrame, source: str = "source_file") -> DataFrame:
+def assign_doc_ids(docs: DataFrame, source: str = "source_file", keep_source: bool = False) -> DataFrame:
     """Give every document a stable, distinct id.
 
     Rows carry no key and identical rows are real, so the id hashes the
@@ -44,7 +44,7 @@ def assign_doc_ids(docs: DataFrame, source: str = "source_file") -> DataFrame:
     over the same rows give the same ids, so a retried append overwrites.
 
     Input: ``index``, ``doc`` and ``source``. Output: ``index``, ``doc_id``,
-    ``doc`` with the input's multiplicities.
+    ``doc`` with the input's multiplicities, and ``source`` if it is kept.
     """
     counted = docs.groupBy("index", source, "doc").agg(F.count(F.lit(1)).alias("_copies"))
     expanded = counted.select(
@@ -63,4 +63,4 @@ def assign_doc_ids(docs: DataFrame, source: str = "source_file") -> DataFrame:
         1,
         32,
     )
-    return expanded.select("index", doc_id.alias("doc_id"), "doc")
+    return expanded.select("index", doc_id.alias("doc_id"), "doc", *([source] if keep_source else []))

@@ -13,13 +13,14 @@ from blockscope.functions.documents import (
 )
 
 
-def export_documents(rows: DataFrame, prefix: str = DEFAULT_INDEX_PREFIX) -> DataFrame:
+def export_documents(rows: DataFrame, prefix: str = DEFAULT_INDEX_PREFIX, keep_source: bool = False) -> DataFrame:
     """One document per measurement row: ``index``, ``doc_id``, ``doc``.
 
     The index is routed by the row's own year (``<prefix>-undated`` without a
     date); ids are stable and distinct (see ``assign_doc_ids``).
+    ``keep_source`` adds ``source_file``, by which an index can replace an object's documents.
     """
-    return assign_doc_ids(with_documents(rows, prefix).select("index", "source_file", "doc"))
+    return assign_doc_ids(with_documents(rows, prefix).select("index", "source_file", "doc"), keep_source=keep_source)
 
 
 def index_stats(docs: DataFrame) -> DataFrame:

@@ -18,31 +18,18 @@ def approx_distinct_networks(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_top_failures(df: DataFrame, top: int = 10, min_share: float = 0.01) -> DataFrame:
-    """Most frequent failure texts per application.
+def approx_top_failures(df: DataFrame, top: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Most frequent failure texts per application, by a frequent-items sketch.
 
-    Failure texts can be long, so rows are counted by a 64-bit hash of the
-    text (carrying one copy of the text per group) with map-side partial
-    aggregation; a hash collision would only merge two counts, within the
-    error the report allows. Only texts above ``min_share`` of the app's
-    failed rows are ranked, which bounds the ranking window to
-    ``1 / min_share`` rows per app however many distinct texts exist.
+    The sketch tracks at most ``tracked`` texts per application, so neither many rare texts nor a
+    hot one cost more; counts are exact while an application has fewer texts than that.
     """
-    failed = df.where(F.col("failure").isNotNull())
-    counted = failed.groupBy("application", F.xxhash64("failure").alias("_h")).agg(
-        F.count(F.lit(1)).alias("est_count"), F.any_value("failure").alias("failure")
+    sketched = df.where(F.col("failure").isNotNull()).groupBy("application").agg(
+        F.expr(f"approx_top_k(failure, {int(top)}, {int(tracked)})").alias("_top")
     )
-    # Per-app totals are one row per app; joining them (broadcast by AQE
-    # once measured) keeps the possibly huge set of distinct texts spread
-    # over tasks instead of windowing all of an app's texts in one task.
-    totals = failed.groupBy("application").agg(F.count(F.lit(1)).alias("_total"))
-    shares = counted.join(totals, counted["application"].eqNullSafe(totals["application"])).drop(
-        totals["application"]
+    return sketched.select("application", F.explode("_top").alias("_item")).select(
+        "application", F.col("_item.item").alias("failure"), F.col("_item.count").alias("est_count")
     )
-    heavy = shares.where(F.col("est_count") > F.col("_total") * min_share)
-    order = Window.partitionBy("application").orderBy(F.col("est_count").desc(), F.col("failure"))
-    ranked = heavy.withColumn("_rank", F.row_number().over(order))
-    return ranked.where(F.col("_rank") <= top).select("application", "failure", "est_count")
 
 
 def stratified_sample(

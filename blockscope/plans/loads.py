@@ -15,6 +15,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from blockscope.operators.summary import gold_daily
 from blockscope.schema import APPS, DAILY_ORDER, LAKE_COLUMNS
 from blockscope.sources.archive import lake_rows, normalize_lines
 from blockscope.sources.index_sink import DocumentStore
-from blockscope.sources.lake import merge_objects, read_lake, rows_per_file_for, write_sized
+from blockscope.sources.lake import as_stored, merge_objects, read_lake, rows_per_file_for, stage, write_sized
 from blockscope.sources.manifest import manifest_rows, read_manifest, read_manifests, write_manifests
 
 
@@ -74,12 +75,12 @@ def _load(
     """
     if objects.isEmpty():
         return
-    rows = lake_rows(normalize_lines(lines, archive_root, apps=list(apps)))
+    rows = as_stored(lake_rows(normalize_lines(lines, archive_root, apps=list(apps))))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if index is not None:
-            index.write(export_documents(rows))
         sources = objects.select(relative_path("path", archive_root).alias("source_file"))
+        if index is not None:
+            index.write(export_documents(rows, keep_source=True), replaced=sources)
         merge_objects(spark, lake_root, rows, sources)
     finally:
         rows.unpersist()
@@ -216,13 +217,23 @@ def reload_objects(
 ) -> None:
     """Reload chosen objects, replacing exactly their rows in the lake.
 
-    An object without lines removes its old rows. The reloaded rows' index
-    documents are written again under their stable ids.
+    An object without lines removes its old rows. The objects' index documents
+    are replaced as well.
     """
     objects = paths.select("path").distinct()
     _load(spark, lake_root, archive.objects(objects), objects, list(APPS), archive_root, index)
 
 
+def quarantine_exists(spark: SparkSession, root: str) -> bool:
+    """Whether a quarantine table was written at ``root`` before."""
+    try:
+        return bool(spark.read.parquet(root).columns)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def quarantine_and_load(
     spark: SparkSession,
     lines: DataFrame,
@@ -243,14 +254,19 @@ def quarantine_and_load(
 
     bad, good = split_quarantine(lines)
     bad = bad.select("path", "line_no", "line", "reason")
+    objects = lines.select("path").distinct()
+    entries = bad.withColumn("day", archive_day("path"))
+    if quarantine_exists(spark, quarantine_root):
+        # The other objects of the days this run touches keep their entries.
+        days = entries.select("day").distinct()
+        kept = spark.read.parquet(quarantine_root).join(days, "day", "left_semi").join(objects, "path", "left_anti")
+        entries = stage(entries.unionByName(kept))
     (
-        bad.withColumn("day", archive_day("path"))
-        .write.partitionBy("day")
+        entries.write.partitionBy("day")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .parquet(quarantine_root)
     )
-    objects = lines.select("path").distinct()
     _load(spark, lake_root, good, objects, list(APPS), archive_root, index)
     return bad
 
@@ -271,10 +287,10 @@ def reindex_lake_slice(
     """
     rows = read_lake(spark, lake_root, date_from, date_to, countries, applications)
     rows = rows.where(F.col("date").isNotNull())
-    docs = export_documents(rows)
+    docs = export_documents(rows, keep_source=True)
     if index is not None:
         index.write(docs)
-    return docs
+    return docs.select("index", "doc_id", "doc")
 
 
 def compact_lake(

@@ -28,30 +28,37 @@ class DocumentStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, docs: DataFrame, batch_id: str | None = None) -> str:
-        """Write ``docs`` as one batch (a fresh id unless given); returns the id."""
+    def write(self, docs: DataFrame, batch_id: str | None = None, replaced: DataFrame | None = None) -> str:
+        """Write ``docs`` as one batch (a fresh id unless given); returns the id.
+
+        ``replaced`` (column ``source_file``) names objects whose earlier documents this batch
+        replaces, also those that no new document overwrites. It needs ``docs`` with ``source_file``.
+        """
         bid = batch_id or uuid.uuid4().hex
-        (
-            docs.select(*DOC_COLUMNS)
-            .write.mode("overwrite")
-            .option("compression", "snappy")
-            .parquet(f"{self.root}/batch={bid}")
-        )
+        source = F.col("source_file") if "source_file" in docs.columns else F.lit(None).cast("string").alias("source_file")
+        rows = docs.select(*DOC_COLUMNS, source)
+        if replaced is not None:
+            rows = rows.unionByName(replaced.select(F.col("source_file").alias("replaces")).distinct(), allowMissingColumns=True)
+        rows.write.mode("overwrite").option("compression", "snappy").parquet(f"{self.root}/batch={bid}")
         return bid
 
     def read(self) -> DataFrame:
-        """The current documents: for each id, the copy from the newest batch."""
+        """The current documents: for each id, the copy from the newest batch, unless its object was replaced since."""
+        schema = "index string, doc_id string, doc string, source_file string, replaces string, batch string"
         try:
-            raw = self.spark.read.option("basePath", self.root).parquet(self.root)
+            raw = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
         except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            if "PATH_NOT_FOUND" in str(e):
                 return self.spark.createDataFrame([], "index string, doc_id string, doc string")
             raise
-        stamped = raw.withColumn("_t", F.col("_metadata.file_modification_time"))
-        latest = F.row_number().over(
-            Window.partitionBy("doc_id").orderBy(F.col("_t").desc(), F.col("batch").desc())
-        )
-        return stamped.withColumn("_r", latest).where(F.col("_r") == 1).select(*DOC_COLUMNS)
+        timed = raw.withColumn("_time", F.col("_metadata.file_modification_time"))
+        written = timed.groupBy("batch").agg(F.max("_time").alias("_time"))
+        stamped = raw.join(written, "batch").withColumn("_written", F.struct("_time", "batch"))
+        since = stamped.where("replaces is not null").groupBy("replaces").agg(F.max("_written").alias("_since"))
+        docs = stamped.where("replaces is null").drop("replaces").join(since, F.col("source_file") == F.col("replaces"), "left")
+        current = docs.where(F.col("_since").isNull() | (F.col("_written") >= F.col("_since")))
+        latest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("_written").desc()))
+        return current.withColumn("_r", latest).where(F.col("_r") == 1).select(*DOC_COLUMNS)
 
 
 def bulk_lines(docs: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how)
 
 
-def _stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the session's checkpoint directory.
 
     The merge reads the partitions it then overwrites; a reliable checkpoint
@@ -269,7 +269,8 @@ def build_object_index(spark: SparkSession, root: str) -> None:
 
 def read_object_index(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
     """Index entries, optionally only of objects from the given archive days."""
-    idx = spark.read.option("basePath", object_index_path(root)).parquet(object_index_path(root))
+    entry = "source_file string, date date, country string, application string, n_rows bigint, day string"
+    idx = spark.read.schema(entry).option("basePath", object_index_path(root)).parquet(object_index_path(root))
     if days is not None:
         present = [d for d in days if d is not None]
         cond = F.col("day").isin(present) if present else F.lit(False)
@@ -322,22 +323,22 @@ def merge_objects(
         return
     if not lake_exists(spark, object_index_path(root)):
         build_object_index(spark, root)
-    sources = _stage(sources.withColumn("day", archive_day_text("source_file")))
+    sources = stage(sources.withColumn("day", archive_day_text("source_file")))
     days = [r["day"] for r in sources.select("day").distinct().collect()]
     idx = read_object_index(spark, root, days)
     old_parts = idx.join(sources.select("source_file"), "source_file", "left_semi").select(*PARTITION_COLUMNS)
-    touched = _stage(old_parts.unionByName(new.select(*PARTITION_COLUMNS)).distinct())
+    touched = stage(old_parts.unionByName(new.select(*PARTITION_COLUMNS)).distinct())
     dates = [r["date"] for r in touched.select("date").distinct().collect()]
     lake = read_lake(spark, root).where(_date_filter(dates))
     in_touched = _null_safe_join(lake, touched, PARTITION_COLUMNS, "left_semi")
     kept = in_touched.join(sources.select("source_file"), "source_file", "left_anti")
-    merged = _stage(kept.unionByName(new))
+    merged = stage(kept.unionByName(new))
     emptied = _null_safe_join(touched, merged.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
     write_lake(merged, root, tasks)
     clear_partitions(spark, root, emptied)
     # Object index: entries of the batch's archive days, loaded objects replaced.
     kept_entries = idx.join(sources.select("source_file"), "source_file", "left_anti")
-    entries = _stage(kept_entries.select(*_index_entries(new).columns).unionByName(_index_entries(new)))
+    entries = stage(kept_entries.select(*_index_entries(new).columns).unionByName(_index_entries(new)))
     (
         _by_day(spark, entries)
         .write.partitionBy("day")

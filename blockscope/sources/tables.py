@@ -32,20 +32,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines. Parsing JSON is CPU-heavy per byte, so when the scan yields
-    fewer tasks than the cluster has cores (a small table in few row groups)
-    the lines are spread over all cores first. A large table already splits
-    into many tasks and is read without that shuffle."""
-    df = read_table(spark, folder, ARCHIVE_LINES)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the table as is.
-        return df
-    if tasks < cores:
-        df = df.repartition(cores * 2)
-    return df
+    """Raw lines of the archive's objects."""
+    return read_table(spark, folder, ARCHIVE_LINES)
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
