@@ -13,6 +13,9 @@ NOT_OBJECT = "not_object"
 OBJECT = "object"
 OBJECT_ARRAY = "object_array"
 
+#: Spark's reader accepts single quotes and bare NaN unless told otherwise; JSON has neither.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,19 +29,25 @@ def is_blank(line: Column | str) -> Column:
 def is_valid_json(line: Column | str) -> Column:
     """True when the whole text is one JSON value.
 
-    Wrapping the text in brackets and asking for the array's length makes the
-    parser reject trailing garbage and count values: exactly one means the
-    text is a single valid JSON value.
+    The text has to be the only element of an array, read strictly, and the
+    only member of an object. Text after the value could close one of the two
+    early, but not both.
     """
-    wrapped = F.concat(F.lit("["), _c(line), F.lit("\n]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), _c(line), F.lit("\n]")), T.ArrayType(T.StringType()), STRICT)
+    members = F.json_object_keys(F.concat(F.lit('{"v":'), _c(line), F.lit("\n}")))
+    return F.coalesce((F.size(elements) == 1) & (F.size(members) == 1), F.lit(False))
+
+
+def first_character(line: Column | str) -> Column:
+    """The first character that is not white space; it tells objects and arrays from other values."""
+    return F.regexp_extract(_c(line), r"^\s*(\S)", 1)
 
 
 def json_kind(line: Column | str) -> Column:
     """One of ``empty``, ``invalid_json``, ``object``, ``object_array`` or
     ``not_object`` (any other valid JSON value)."""
     text = _c(line)
-    head = F.regexp_extract(text, r"^\s*(\S)", 1)
+    head = first_character(text)
     elements = F.from_json(text, T.ArrayType(T.StringType()))
     all_objects = F.forall(elements, lambda e: e.startswith("{"))
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blockscope.functions.paths import absolute_path, archive_day, relative_path, test_dir
 from blockscope.schema import ALL_TEST_DIRS, APPS
-from blockscope.sources.archive import normalize_lines
+from blockscope.sources.archive import normalize_lines, record_count
 
 OBJECT_SUFFIX = ".jsonl.gz"
 
@@ -54,26 +54,20 @@ def orphan_lake_files(lake: DataFrame, listing: DataFrame, archive_root: str | N
 def file_load_audit(lines: DataFrame, lake: DataFrame, archive_root: str | None = None) -> DataFrame:
     """Per raw app object: records in the object against rows in the lake."""
     app_lines = lines.where(test_dir("path").isin(list(APPS)))
-    paths = app_lines.select("path").distinct()
-    records = (
-        normalize_lines(app_lines, archive_root, keep=["path"])
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("n_records"))
-    )
+    records = app_lines.groupBy("path").agg(F.sum(record_count()).alias("n_records"))
     in_lake = lake.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lake"))
     joined = (
-        paths.join(records, "path", "left")
-        .withColumn("source_file", relative_path("path", archive_root))
+        records.withColumn("source_file", relative_path("path", archive_root))
         .join(in_lake, "source_file", "left")
     )
-    n_records = F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint")
+    n_records = F.col("n_records")
     n_lake = F.coalesce(F.col("n_lake"), F.lit(0)).cast("bigint")
     status = (
         F.when((n_lake == 0) & (n_records > 0), F.lit("not_loaded"))
         .when(n_lake == n_records, F.lit("match"))
         .otherwise(F.lit("differs"))
     )
-    return joined.select("path", n_records.alias("n_records"), n_lake.alias("n_lake"), status.alias("status"))
+    return joined.select("path", "n_records", n_lake.alias("n_lake"), status.alias("status"))
 
 
 def listing_gaps(lines: DataFrame, listing: DataFrame, test_dirs=tuple(ALL_TEST_DIRS)) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from blockscope.functions import salvage
 from blockscope.functions.dates import measurement_date
-from blockscope.functions.jsontext import is_blank, is_valid_json
+from blockscope.functions.jsontext import STRICT, first_character, is_blank, is_valid_json
 from blockscope.functions.paths import archive_day_text, relative_path, test_dir
 from blockscope.schema import APPS, LAKE_COLUMNS, union_raw_schema
 from blockscope.sources import objectio
@@ -61,7 +61,7 @@ def parse_records(lines: DataFrame, keep: Iterable[str] = ("path",)) -> DataFram
     """
     schema = union_raw_schema()
     flagged = T.StructType(schema.fields + [T.StructField(_BAD, T.StringType())])
-    first = F.from_json(F.col("line"), flagged, {"columnNameOfCorruptRecord": _BAD})
+    first = F.from_json(F.col("line"), flagged, STRICT | {"columnNameOfCorruptRecord": _BAD})
     plain = F.struct(*[F.col("_first." + f.name).alias(f.name) for f in schema.fields])
     odd = F.col("_first." + _BAD).isNotNull()
     broken = odd & ~is_valid_json("line")
@@ -69,12 +69,12 @@ def parse_records(lines: DataFrame, keep: Iterable[str] = ("path",)) -> DataFram
     # A valid array gives one record per element; an element that is not an
     # object gives an all-NULL record.
     elements = F.from_json(F.col("line"), T.ArrayType(T.StringType()))
-    per_element = F.transform(elements, lambda e: F.from_json(e, schema))
-    is_array = F.regexp_extract(F.col("line"), r"^\s*(\S)", 1) == "["
+    per_element = F.transform(elements, lambda e: F.from_json(e, schema, STRICT))
+    is_array = first_character("line") == "["
     careful = (
-        F.when(broken, F.array(F.from_json(F.col("_salvaged"), schema)))
+        F.when(broken, F.array(F.from_json(F.col("_salvaged"), schema, STRICT)))
         .when(is_array, per_element)
-        .otherwise(F.array(F.from_json(F.col("line"), schema)))
+        .otherwise(F.array(F.from_json(F.col("line"), schema, STRICT)))
     )
     records = F.when(odd, careful).otherwise(F.array(plain))
     return (
@@ -85,6 +85,12 @@ def parse_records(lines: DataFrame, keep: Iterable[str] = ("path",)) -> DataFram
     )
 
 
+def record_count(line: str = "line") -> Column:
+    """How many records ``parse_records`` gives for a line, without reading its fields."""
+    is_array = (first_character(line) == "[") & is_valid_json(line)
+    return F.when(is_blank(line), 0).when(is_array, F.json_array_length(line)).otherwise(1)
+
+
 def project_envelope(record: str = "r") -> list[Column]:
     """The seven columns every app shares, from a parsed raw record.
 

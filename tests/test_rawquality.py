@@ -110,3 +110,19 @@ def test_schema_drift_report_counts_top_level_keys(spark, sf001):
     assert ("telegram", "test_keys") in declared
     assert ("whatsapp", "dns_blocking") in declared
     assert not any(t == "webconnectivity" for t, _ in declared)
+
+
+def test_json_is_read_strictly(spark):
+    from blockscope.functions.jsontext import json_kind
+    from blockscope.sources.archive import parse_records, record_count
+
+    # Made-up lines; each of the first group breaks one rule of JSON that lenient readers forgive.
+    bad = ["{'probe_cc':'IR'}", '{"probe_cc":"IR","x":NaN,"probe_asn":"AS1"}', '{"probe_cc":"I\tR"}', '{"probe_cc":"IR"}]', '{}, {}', '{}, "b": 1', "{} x"]
+    good = {'{"a":{"b":[1,2]},"a":null}': "object", '[{"a":1},{}]': "object_array", "[1]": "not_object", "null": "not_object", " ": "empty"}
+    lines = spark.createDataFrame([("p", text) for text in [*bad, *good]], "path string, line string")
+    kinds = {row.line: row.kind for row in lines.select("line", json_kind("line").alias("kind")).collect()}
+    assert kinds == dict.fromkeys(bad, "invalid_json") | good
+    read = parse_records(lines, keep=["line"]).select("line", "r.probe_cc", "r.probe_asn").collect()
+    assert {tuple(row)[1:] for row in read if row.line in bad[:3]} == {(None, None), ("IR", None)}
+    counted = {row.line: row.n for row in lines.select("line", record_count().alias("n")).collect()}
+    assert counted == {text: sum(row.line == text for row in read) for text in counted}
