@@ -1,8 +1,12 @@
-"""Command line: run a report over a table folder, or a daily load.
+"""Command line: run a report over a table folder, or a job on archive, lake and index.
 
     python -m blockscope report blocking_summary_country_app --tables /data/tables --out /data/out/summary
     python -m blockscope daily --archive s3a://archive/ --lake s3a://bucket/lake --index s3a://bucket/index [--day 20240105]
     python -m blockscope catch-up --archive ... --lake ... --index ... --log s3a://bucket/loaded_files
+    python -m blockscope manifests --archive ... --manifests s3a://bucket/manifests --year 2024
+    python -m blockscope backfill --archive ... --manifests ... --lake ... --year 2024
+    python -m blockscope reindex --lake ... --index ... --from 2024-01-01 --to 2024-12-31 [--bulk s3a://bucket/bulk]
+    python -m blockscope compact --lake ... [--from 2024-01-01 --to 2024-12-31]
 
 Run it with spark-submit (or any Python with pyspark) so the session picks up the cluster's
 configuration; loads need ``spark.checkpoint.dir`` set to a shared folder.
@@ -17,7 +21,8 @@ from pyspark.sql import SparkSession
 
 from blockscope.plans import loads, reports
 from blockscope.sources.archive import ObjectStore
-from blockscope.sources.index_sink import DocumentStore
+from blockscope.sources.index_sink import DocumentStore, write_bulk_ndjson
+from blockscope.sources.listing import day_prefixes, list_prefixes
 
 
 def _report_names() -> list[str]:
@@ -43,6 +48,23 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--day", help="archive day YYYYMMDD (default: yesterday in UTC)")
         if name == "catch-up":
             p.add_argument("--log", required=True, help="file log (Parquet with a path column)")
+    for name, places in (
+        ("manifests", ["archive", "manifests"]),
+        ("backfill", ["archive", "manifests", "lake"]),
+        ("reindex", ["lake", "index"]),
+        ("compact", ["lake"]),
+    ):
+        p = sub.add_parser(name)
+        for place in places:
+            p.add_argument(f"--{place}", required=True)
+        if "archive" in places:
+            p.add_argument("--year", type=int, required=True)
+        else:
+            p.add_argument("--from", dest="date_from", help="first measurement date, YYYY-MM-DD")
+            p.add_argument("--to", dest="date_to", help="last measurement date, YYYY-MM-DD")
+        if name == "reindex":
+            p.add_argument("--apps", nargs="*", help="applications to copy (default: all)")
+            p.add_argument("--bulk", help="also write the documents as bulk-API files here, for a search engine to load")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"blockscope-{args.command}").getOrCreate()
@@ -53,7 +75,23 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(args.show, truncate=False)
         return
+    if args.command == "compact":
+        loads.compact_lake(spark, args.lake, date_from=args.date_from, date_to=args.date_to)
+        return
+    if args.command == "reindex":
+        store = DocumentStore(spark, args.index)
+        docs = loads.reindex_lake_slice(spark, args.lake, store, args.date_from, args.date_to, applications=args.apps)
+        if args.bulk:
+            write_bulk_ndjson(docs, args.bulk)
+        return
     archive = ObjectStore(spark, args.archive)
+    if args.command == "manifests":
+        days = day_prefixes(spark, f"{args.year}-01-01", f"{args.year}-12-31", archive.root)
+        loads.extract_file_manifests(list_prefixes(days), args.manifests, [args.year])
+        return
+    if args.command == "backfill":
+        loads.backfill_year(spark, archive, args.manifests, args.lake, args.year, archive_root=archive.root)
+        return
     index = DocumentStore(spark, args.index)
     if args.command == "daily":
         loads.daily_refresh(spark, archive, args.lake, index, args.day, archive_root=archive.root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockscope.functions.measures import is_accessible, is_blocked, rate
+from blockscope.functions.measures import is_accessible, is_blocked, measure_aggs, rate
 
 
 def measurement_volume_daily(df: DataFrame) -> DataFrame:
@@ -63,6 +63,25 @@ def lake_partition_inventory(df: DataFrame) -> DataFrame:
     )
 
 
+def network_blocking_reach(df: DataFrame, min_verdicts: int = 10) -> DataFrame:
+    """How many of a country's measured networks block each app, per year.
+
+    A network is measured with ``min_verdicts`` blocked or accessible rows in
+    the year and blocks when at least half of them are blocked. Every network
+    weighs the same, however many rows it has.
+    """
+    known = df.where("date is not null and autonomous_system_number is not null").withColumn("year", F.year("date"))
+    place = ["year", "country", "application"]
+    networks = known.groupBy(*place, "autonomous_system_number").agg(*measure_aggs())
+    verdicts = F.col("n_blocked") + F.col("n_accessible")
+    return (
+        networks.where(verdicts >= min_verdicts)
+        .groupBy(*place)
+        .agg(F.count("*").alias("n_networks"), F.count_if(2 * F.col("n_blocked") >= verdicts).alias("n_blocking"))
+        .withColumn("reach", F.col("n_blocking") / F.col("n_networks"))
+    )
+
+
 def top_blocking_networks(df: DataFrame, top: int = 10, min_verdicts: int = 30) -> DataFrame:
     """The ``top`` networks by blocking rate in each country, all apps pooled.
 

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from blockscope.functions.paths import archive_day, relative_path
 from blockscope.operators.index import export_documents
 from blockscope.operators.summary import gold_daily
-from blockscope.schema import APPS, DAILY_ORDER, LAKE_COLUMNS
+from blockscope.schema import APPS, DAILY_ORDER, PARTITION_COLUMNS
 from blockscope.sources.archive import lake_rows, normalize_lines
 from blockscope.sources.index_sink import DocumentStore
-from blockscope.sources.lake import as_stored, merge_objects, read_lake, rows_per_file_for, stage, write_sized
+from blockscope.sources.lake import as_stored, merge_objects, partition_files, read_lake, rows_in_partitions, stage, write_sized
 from blockscope.sources.manifest import manifest_rows, read_manifest, read_manifests, write_manifests
 
 
@@ -53,8 +53,9 @@ def extract_file_manifests(
     """
     from blockscope.schema import ALL_TEST_DIRS
 
-    rows = manifest_rows(listing, years, tests or ALL_TEST_DIRS)
-    write_manifests(rows, manifest_root)
+    years, tests = list(years), list(tests or ALL_TEST_DIRS)
+    rows = manifest_rows(listing, years, tests)
+    write_manifests(rows, manifest_root, years, tests)
     return rows
 
 
@@ -296,26 +297,26 @@ def reindex_lake_slice(
 def compact_lake(
     spark: SparkSession,
     lake_root: str,
-    out_root: str,
     target_bytes: int = 128 * 1024 * 1024,
-    keys: Iterable[str] = ("year", "application"),
+    date_from: str | None = None,
+    date_to: str | None = None,
 ) -> DataFrame:
-    """Rewrite the lake under ``out_root`` with files near ``target_bytes``.
+    """Rewrite lake partitions whose files are far from ``target_bytes``, in place.
 
-    Bytes per row are measured from the current files; ``write_sized`` then
-    gives each output partition (by default year/application) as many
-    files as its rows need. The new copy is complete and committed before
-    the caller switches readers to it; the old files are not touched.
-    Returns the rewritten rows as read back.
+    Only partitions with more files than their bytes need, or with a file of
+    more than twice the target, are read and written; the dates bound how much
+    one run takes on. Their rows are staged in the checkpoint folder, and the
+    old files go when the new ones are committed. Layout and rows stay the
+    same, so loads and readers carry on as before. Returns the lake.
     """
-    keys = list(keys)
-    lake = read_lake(spark, lake_root)
-    total_rows = lake.count()
-    if total_rows == 0:
-        return lake
-    rows_per_file = rows_per_file_for(spark, lake_root, total_rows, target_bytes)
-    write_sized(lake.withColumn("year", F.year("date")), out_root, keys, rows_per_file)
-    return spark.read.parquet(out_root).select(*LAKE_COLUMNS)
+    sizes = partition_files(spark, lake_root, date_from, date_to)
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    misfit = stage(sizes.where((F.col("n_files") > needed) | (F.col("largest") > 2 * target_bytes)))
+    size, n_rows = misfit.agg(F.sum("bytes"), F.sum("n_rows")).first()
+    if n_rows:
+        rows = stage(rows_in_partitions(read_lake(spark, lake_root, date_from, date_to), misfit))
+        write_sized(rows, lake_root, PARTITION_COLUMNS, max(1, int(target_bytes * n_rows / size)), mode="overwrite")
+    return read_lake(spark, lake_root)
 
 
 def write_gold_daily(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:

@@ -253,6 +253,11 @@ def current_status_by_country_app(spark: Spark, folder: str) -> DataFrame:
     return timeline.current_status(tables.lake(spark, folder))
 
 
+def network_blocking_reach(spark: Spark, folder: str) -> DataFrame:
+    """Per year, country and app: measured networks, those that mostly block, and their share, to tell nationwide blocking from that of single operators."""
+    return coverage.network_blocking_reach(tables.lake(spark, folder))
+
+
 def top_blocking_networks(spark: Spark, folder: str) -> DataFrame:
     """The ten networks per country with the highest blocking rate (at least 30 verdicts), all apps pooled."""
     return coverage.top_blocking_networks(tables.lake(spark, folder))

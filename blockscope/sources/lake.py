@@ -94,11 +94,22 @@ def write_lake(df: DataFrame, root: str, tasks: int | None = None) -> None:
     )
 
 
-def rows_per_file_for(spark: SparkSession, source_root: str, rows: int, target_bytes: int) -> int:
-    """Rows per file that give files near ``target_bytes``, measured from the
-    bytes per row of the files under ``source_root`` holding ``rows`` rows."""
-    bytes_per_row = max(1.0, content_bytes(spark, source_root) / max(1, rows))
-    return max(1, int(target_bytes / bytes_per_row))
+def partition_files(spark: SparkSession, root: str, date_from: str | None = None, date_to: str | None = None) -> DataFrame:
+    """Per lake partition: n_files, bytes, largest (bytes of its largest file) and n_rows."""
+    lake = spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(root)
+    if date_from is not None:
+        lake = lake.where(F.col("date") >= F.lit(date_from).cast("date"))
+    if date_to is not None:
+        lake = lake.where(F.col("date") <= F.lit(date_to).cast("date"))
+    files = lake.groupBy(*PARTITION_COLUMNS, "_metadata.file_path").agg(F.max("_metadata.file_size").alias("size"), F.count("*").alias("n"))
+    return files.groupBy(*PARTITION_COLUMNS).agg(
+        F.count("*").alias("n_files"), F.sum("size").alias("bytes"), F.max("size").alias("largest"), F.sum("n").alias("n_rows")
+    )
+
+
+def rows_in_partitions(lake: DataFrame, partitions: DataFrame) -> DataFrame:
+    """The rows of ``lake`` that lie in the given partitions."""
+    return _null_safe_join(lake, partitions, PARTITION_COLUMNS, "left_semi")
 
 
 def write_sized(
@@ -110,17 +121,16 @@ def write_sized(
 ) -> None:
     """Write ``df`` partitioned by ``keys`` in files of about ``rows_per_file`` rows.
 
-    ``rows_per_file_for`` turns a byte target into rows from measured files.
-
     Each output partition is split into as many buckets as it needs files,
-    by a hash of the row, and every bucket becomes one shuffle partition: a
-    huge partition is written by many tasks in parallel, a small one by one
+    by a hash of the row, and the buckets are dealt over tasks: a huge
+    partition is written by many tasks in parallel, and small ones share a
     task. ``maxRecordsPerFile`` caps any file that a hash collision makes
-    larger.
+    larger. With mode ``overwrite`` only partitions with rows are replaced.
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.withColumn("_files", F.ceil(F.col("_n") / F.lit(rows_per_file)).cast("int"))
-    n_files = sizes.agg(F.sum("_files")).first()[0] or 1
+    total = sizes.agg(F.sum("_n")).first()[0] or 0
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, 2 * -(-total // rows_per_file))
     cond = None
     for k in keys:
         c = df[k].eqNullSafe(sizes[k])
@@ -131,24 +141,17 @@ def write_sized(
         .withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), F.col("_files")))
     )
     (
-        salted.repartition(int(n_files), *keys, "_bucket")
+        salted.repartition(tasks, *keys, "_bucket")
         .drop("_files", "_bucket")
         .write.partitionBy(*keys)
         .option("compression", "snappy")
         .option("maxRecordsPerFile", rows_per_file)
+        .option("partitionOverwriteMode", "dynamic")
         .mode(mode)
         .parquet(root)
     )
 
 
-def content_bytes(spark: SparkSession, root: str) -> int:
-    """Total bytes of the files under ``root``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(path).getLength())
-
-
 def overwrite_partitions(df: DataFrame, root: str, tasks: int | None = None) -> None:
     """Replace the partitions present in ``df`` (the plain dynamic overwrite)."""
     write_lake(df, root, tasks)

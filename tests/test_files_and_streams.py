@@ -8,6 +8,7 @@ from blockscope.operators.summary import blocking_summary
 from blockscope.sources.archive import LineTable, ObjectStore, lake_rows, normalize_lines
 from blockscope.sources.listing import day_prefixes, list_prefixes
 from blockscope.streaming import archive_stream
+from helpers import bag
 
 # Made-up measurements, shaped like real archive records.
 
@@ -121,6 +122,41 @@ def test_command_line_daily_load(spark, tmp_dir):
     assert len(read_lake(spark, tmp_dir + "/lake").collect()) == 2
 
 
+def test_command_line_backfill_compact_and_reindex(spark, tmp_dir):
+    from blockscope.__main__ import main
+    from blockscope.sources.index_sink import DocumentStore
+    from blockscope.sources.lake import partition_files, read_lake
+
+    archive, lake, manifests, index = (f"{tmp_dir}/{name}" for name in ("archive", "lake", "manifests", "index"))
+    put(archive, "raw/20240105/10/IR/signal/a.jsonl.gz", [record("IR", "ok"), record("IR", "blocked")])
+    main(["manifests", "--archive", archive, "--manifests", manifests, "--year", "2024"])
+    main(["backfill", "--archive", archive, "--manifests", manifests, "--lake", lake, "--year", "2024"])
+    # The same two rows again, as a second file of their partition.
+    rows = spark.createDataFrame(read_lake(spark, lake).collect(), read_lake(spark, lake).schema)
+    rows.coalesce(1).write.partitionBy("date", "country", "application").mode("append").parquet(lake)
+    assert partition_files(spark, lake).first()["n_files"] == 2
+    main(["compact", "--lake", lake])
+    assert partition_files(spark, lake).first()["n_files"] == 1
+    assert bag(read_lake(spark, lake).collect()) == bag(rows.collect() * 2)
+    # A load into the compacted lake replaces the object's rows.
+    main(["daily", "--archive", archive, "--lake", lake, "--index", index, "--day", "20240105"])
+    assert bag(read_lake(spark, lake).collect()) == bag(rows.collect())
+    main(["reindex", "--lake", lake, "--index", index, "--bulk", f"{tmp_dir}/bulk"])
+    assert DocumentStore(spark, index).read().count() == 2
+    assert spark.read.text(f"{tmp_dir}/bulk").count() == 4
+
+
+def test_emptied_group_keeps_no_manifest_rows(spark, tmp_dir):
+    from blockscope.plans import loads
+    from blockscope.sources.manifest import read_manifest
+
+    path = "s3a://bucket/raw/20240105/10/IR/signal/a.jsonl.gz"
+    listing = spark.createDataFrame([(path, 1, "")], "path string, size long, last_modified string")
+    for objects, expected in ((listing, 1), (listing.limit(0), 0)):
+        loads.extract_file_manifests(objects, tmp_dir, [2024], ["signal"])
+        assert read_manifest(spark, tmp_dir, 2024, "signal").count() == expected
+
+
 def test_listing_manifests_and_bulk_load_from_files(spark, tmp_dir):
     from blockscope.plans import loads
     from blockscope.sources.lake import read_lake
