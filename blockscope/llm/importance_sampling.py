@@ -75,22 +75,20 @@ def largest(rows: DataFrame, column: str, count: int, tie: str) -> DataFrame:
     low, high = rows.agg(F.min(column), F.max(column)).first()
     if count <= 0 or low is None:
         return rows.limit(0)
-    above, left = F.lit(False), count
+    value, left = F.col(column), count
     while True:
-        inside = F.col(column).between(low, high) & ~above
         width = (high - low) / 1_000
-        slots = F.least(F.floor((F.col(column) - low) / width), F.lit(999)) if width else F.lit(0)
-        bins = rows.where(inside).groupBy(slots.alias("slot")).agg(F.count("*").alias("n"), F.min(column).alias("low"), F.max(column).alias("high"))
-        for _, size, bin_low, bin_high in bins.orderBy(F.desc("slot")).collect():
-            if size > left:
+        slots = F.least(F.floor((value - low) / width), F.lit(999)) if width else F.lit(0)
+        bins = rows.where(value.between(low, high)).groupBy(slots.alias("slot")).agg(F.count("*").alias("n"), F.min(column).alias("low"), F.max(column).alias("high"))
+        for _, size, low, high in bins.orderBy(F.desc("slot")).collect():
+            if size >= left:
                 break
-            above, left = above | F.col(column).between(bin_low, bin_high), left - size
+            left -= size
         else:
-            return rows.where(above)
-        if size <= SETTLED_BY_SORT or bin_low == bin_high:
-            last = rows.where(F.col(column).between(bin_low, bin_high)).orderBy(F.desc(column), tie).limit(left)
-            return rows.where(above).unionByName(last)
-        low, high = bin_low, bin_high
+            return rows.where(value.isNotNull())
+        if size <= SETTLED_BY_SORT or low == high:
+            last = rows.where(value.between(low, high)).orderBy(value.desc(), tie).limit(left)
+            return rows.where(value > high).unionByName(last)
 
 
 def sample_like_target(docs: DataFrame, target_ids: DataFrame, share: float, seed: int = 0) -> DataFrame:

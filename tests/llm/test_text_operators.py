@@ -179,6 +179,10 @@ def test_sample_prefers_documents_like_the_target(spark, docs_of):
     values = spark.range(5000).select("id", (F.xxhash64("id") % 97).cast("double").alias("value"))
     top = {row.id for row in largest(values, "value", 777, "id").collect()}
     assert top == {row.id for row in values.orderBy(F.desc("value"), "id").limit(777).collect()}
+    spread = spark.range(60_000).select("id", F.col("id").cast("double").alias("value"))
+    for count in (0, 50_000, 70_000):
+        kept = largest(spread, "value", count, "id").agg(F.count("*"), F.min("id")).first()
+        assert tuple(kept) == ((0, None) if not count else (min(count, 60_000), max(60_000 - count, 0)))
 
 
 def test_odd_and_empty_tables(spark, docs_of):
