@@ -21,6 +21,9 @@ from blockscope.llm.staging import staged
 BUCKETS = 10_000
 #: Words hashed at a time, so that memory does not follow the longest text.
 CHUNK = 500_000
+#: Target documents, chosen by a hash of their id, that the target model is counted from. The model of
+#: all documents has no such bound.
+TARGET_DOCUMENTS = 100_000
 #: Rows among which the last places of the sample are settled by sorting.
 SETTLED_BY_SORT = 10_000
 
@@ -96,11 +99,14 @@ def sample_like_target(docs: DataFrame, target_ids: DataFrame, share: float, see
 
     One row per drawn document: doc_id, log_weight and key (log_weight plus Gumbel noise). The noise
     is a function of doc_id and ``seed``, so a draw can be repeated. Null texts count as empty.
-    Documents without an id cannot be drawn. Without target documents all weights are near 0
+    About ``TARGET_DOCUMENTS`` target documents at most shape the target model, so their ids fit every
+    executor and no text is shuffled. Documents without an id cannot be drawn. Without target documents all weights are near 0
     and the draw is nearly uniform.
     """
-    wanted = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("target", F.lit(True))
-    ratios = learn_log_ratios(docs.select("doc_id", "text").join(wanted, "doc_id", "left"), F.col("target"))
+    wanted = target_ids.select("doc_id").where("doc_id is not null").distinct()
+    share_counted = min(1.0, TARGET_DOCUMENTS / max(1, wanted.count()))
+    counted = wanted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < int(share_counted * 1_000_000_000)).withColumn("target", F.lit(True))
+    ratios = learn_log_ratios(docs.select("doc_id", "text").join(F.broadcast(counted), "doc_id", "left"), F.col("target"))
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = docs.where("doc_id is not null").select("doc_id", log_weight(F.col("text"), ratios).alias("log_weight"))
     keyed = staged(weighed.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))))
