@@ -142,12 +142,13 @@ def test_sequences_hold_all_token_ids(docs_of):
     assert len(sequences) <= -(-total // 2048) + 1
 
 
-def test_fluency_matches_counting_by_hand(docs_of):
-    texts = ["a b a c", "A b d", "b b b", None, ""]
+@pytest.mark.parametrize("common", [0, 2, 250_000])
+def test_fluency_matches_counting_by_hand(docs_of, common):
+    texts = ["a b a c", "A b d", "b b b", "d c a c", "e d c", None, ""]
     split = [(text or "").lower().split() for text in texts]
     words = Counter(word for own in split for word in own)
     pairs = [Counter(zip(["<s>", *own], own)) for own in split]
-    rows = {row.doc_id: row for row in score_fluency(docs_of(texts)).collect()}
+    rows = {row.doc_id: row for row in score_fluency(docs_of(texts), common).collect()}
     for key, own in enumerate(pairs):
         total = 0.0
         for (first, second), n in own.items():
