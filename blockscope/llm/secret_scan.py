@@ -23,14 +23,17 @@ ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
+#: Rest of a value, up to the next parameter of a URL.
+REST = r"""(?:[^\s"',;&]|&(?![\w.-]{1,64}=))"""
+
 #: Parts that count only together: (kind, pattern). Group 1 is the part itself.
 WEAK_SECRET = re.compile(
-    r"""(?i:\b(?:pass(?:word|wd|phrase)?|pwd|pw|secret|token|api_?key|auth|credentials?))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{4,128})"""
+    r"""(?i:\b(?:pass(?:word|wd|phrase)?|pwd|pw|secret|token|api_?key|auth|credentials?))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{4}""" + REST + r"""{0,124})"""
     r"""|(?<![\w+/=.-])((?=[A-Za-z+/]{0,19}[0-9])(?=[a-z0-9+/]{0,19}[A-Z])[A-Za-z0-9+/]{20,128}={0,2})(?![\w+/=.-])""",
     re.ASCII,
 )
 IDENTIFIER = re.compile(
-    r"""(?i:\b(?:user(?:_?name|_?id)?|login|account|client_?id|(?:access_?)?key_?id))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{2,128})|\b(AKIA[A-Z0-9]{4,})""",
+    r"""(?i:\b(?:user(?:_?name|_?id)?|login|account|client_?id|(?:access_?)?key_?id))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{2}""" + REST + r"""{0,126})|\b(AKIA[A-Z0-9]{4,})""",
     re.ASCII,
 )
 ENDPOINT = re.compile(
@@ -67,6 +70,12 @@ def _nearest(parts: list[tuple[int, int]], starts: list[int], span: tuple[int, i
     return min((found for found in gaps if 0 <= found[0] <= scope), default=(0, None))[1]
 
 
+def _around(parts: list[tuple[int, int]], starts: list[int], span: tuple[int, int]) -> tuple[int, int] | None:
+    """The part that begins before ``span`` and contains it, such as the URL that a password stands in."""
+    before = bisect_left(starts, span[0]) - 1
+    return parts[before] if before >= 0 and parts[before][1] >= span[1] else None
+
+
 def linked_credentials(text: str, scope: int = SCOPE) -> list[Span]:
     """Weak secrets with an identifier and an endpoint in reach, and those parts.
 
@@ -81,7 +90,7 @@ def linked_credentials(text: str, scope: int = SCOPE) -> list[Span]:
     spans = set()
     for secret in secrets:
         identifier = _nearest(identifiers, identifier_starts, secret, scope)
-        endpoint = _nearest(endpoints, endpoint_starts, secret, scope)
+        endpoint = _around(endpoints, endpoint_starts, secret) or _nearest(endpoints, endpoint_starts, secret, scope)
         if identifier and endpoint:
             spans |= {(*secret, "linked_secret"), (*identifier, "linked_identifier"), (*endpoint, "linked_endpoint")}
     return list(spans)

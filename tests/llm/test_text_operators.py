@@ -83,6 +83,18 @@ def test_weak_secrets_count_only_together(docs_of):
     assert rows[0].spans == "linked_endpoint:5:19,linked_identifier:25:28,linked_secret:33:37"
 
 
+def test_credentials_within_one_address_are_linked(docs_of):
+    # Addresses and passwords are made up for the test.
+    texts = [
+        "jdbc:sqlserver://db:1433;user=sa;password=pw12", "https://h/x?user=bob&password=pw12", "https://h/x?password=pw12&page=1&user=bob",
+        "host=db.example.com user=bob pwd=a&b=c12", "user=bob token=https://h/x",
+    ]
+    rows = find_secrets(docs_of(texts)).orderBy("doc_id").collect()
+    found = [{kind: text[int(start) : int(end)] for kind, start, end in (span.split(":") for span in row.spans.split(",") if span)} for row, text in zip(rows, texts)]
+    assert [(own.get("linked_secret"), own.get("linked_identifier")) for own in found] == [("pw12", "sa"), ("pw12", "bob"), ("pw12", "bob"), ("a&b=c12", "bob"), (None, None)]
+    assert [own.get("linked_endpoint") for own in found[:3]] == [texts[0][5:], *texts[1:3]]
+
+
 def fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[k : k + 3]) for k in range(max(len(words) - 2, min(len(words), 1)))]
