@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from blockscope.llm.staging import staged
 
-#: Texts are cut into windows of so many words, questions into all that overlap. Any run of
-#: ``2 * WINDOW - 1`` words that a text shares with a question holds one whole window of the text.
+#: Words of a window. Texts and questions have one at every word, so any shared run of so many is found.
 WINDOW = 5
-#: Words of a window that must be plain, so that a run of placeholders never matches alone.
+#: Plain words that text and question must share, so that placeholders never match alone. They may
+#: lie further apart than a window, which needs only one of them.
 MIN_PLAIN = 3
 MIN_COVERAGE = 0.5
 #: Largest number of benchmark windows that is sent to every executor, at about 50 bytes each.
@@ -62,11 +62,10 @@ def _window_at(template: Column, start: Column) -> Column:
     return F.xxhash64(*(F.get(template, start + k) for k in range(WINDOW)))
 
 
-def _windows(template: Column, step: int) -> Column:
-    """Hashes of the whole windows that start at every ``step``-th word."""
-    count = F.floor((F.size(template) - WINDOW) / step).cast("int")
-    hashes = F.transform(F.sequence(F.lit(0), F.greatest(count, F.lit(0))), lambda k: _window_at(template, k * step))
-    return F.when(count >= 0, hashes)
+def _windows(template: Column) -> Column:
+    """Hashes of the whole windows that start at each word."""
+    last = F.size(template) - WINDOW
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda start: _window_at(template, start)))
 
 
 def _benchmark_items(benchmark: DataFrame) -> DataFrame:
@@ -86,20 +85,21 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, min_coverage: floa
     the text repeats in place, placeholders by type; rows under ``min_coverage`` are left out, and
     so are those whose numbers, names and units do not map consistently. ``changed`` tells whether
     one of these differs from the question's. Questions that differ in nothing else count as one,
-    under the smallest item_id. Questions shorter than a window and null texts match nothing.
+    under the smallest item_id. Questions shorter than a window or with fewer than
+    ``MIN_PLAIN`` plain words match nothing, nor do null texts.
     """
     items = _benchmark_items(benchmark)
-    starts = items.select("item_key", "template", F.posexplode(_windows(F.col("template"), 1)).alias("item_pos", "window"))
-    plain = F.size(F.filter(F.slice("template", F.col("item_pos") + 1, WINDOW), lambda word: ~word.startswith("<")))
-    windows = staged(starts.where(plain >= MIN_PLAIN).select("item_key", "item_pos", "window"))
+    starts = items.select("item_key", "template", F.posexplode(_windows(F.col("template"))).alias("item_pos", "window"))
+    has_plain = F.exists(F.slice("template", F.col("item_pos") + 1, WINDOW), lambda word: ~word.startswith("<"))
+    windows = staged(starts.where(has_plain).select("item_key", "item_pos", "window"))
     if windows.count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
 
-    text_windows = _let(F.transform(words(F.col("text")), placeholder), lambda template: _windows(template, WINDOW))
+    text_windows = _let(F.transform(words(F.col("text")), placeholder), _windows)
     found = staged(
         docs.select(F.xxhash64("text").alias("text_key"), F.posexplode(text_windows).alias("nth", "window"))
         .join(windows, "window")
-        .select("text_key", "item_key", (F.col("nth") * WINDOW - F.col("item_pos")).alias("shift"))
+        .select("text_key", "item_key", (F.col("nth") - F.col("item_pos")).alias("shift"))
         .distinct()
     )
     texts = (
@@ -121,6 +121,7 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, min_coverage: floa
         found.join(texts, "text_key")
         .join(items, "item_key")
         .select("text_key", "item_id", F.size("template").alias("length"), same.alias("same"))
+        .where(F.size(F.filter("same", lambda word: ~word["kind"].startswith("<"))) >= MIN_PLAIN)
         .select("text_key", "item_id", (F.size("same") / F.col("length")).alias("coverage"), slots.alias("slots"))
         .where((F.col("coverage") >= min_coverage) & (F.size("slots") == F.size(asked)))
         .withColumn("changed", F.exists("slots", lambda slot: slot["asked"] != slot["found"]))

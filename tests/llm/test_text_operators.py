@@ -132,6 +132,14 @@ def test_reparameterised_questions_need_consistent_slots(spark, docs_of):
     assert {row.doc_id for row in drop_contaminated(docs_of(texts), benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_short_and_dense_questions_are_found_at_every_word(spark, docs_of):
+    questions = ["how many red apples remain", "Tom has 3 apples. Anna has 5", "Tom has 3 4 6 7 apples, Anna Bob Carl Dora eat"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = ["so " * before + question + " and on" for question in questions for before in range(5)] + ["Tom was 3 4 6 7 years, Anna Bob Carl Dora ran"]
+    rows = find_contaminated(docs_of(texts), benchmark).collect()
+    assert sorted((row.doc_id, row.item_id) for row in rows) == [(k, k // 5) for k in range(15)]
+
+
 def test_sequences_hold_all_token_ids(docs_of):
     random.seed(5)
     odd = ["".join(random.choices([" ", "\n", "\xa0", "a", "é", "7", "'s", "!", "😀"], k=40)) for _ in range(200)]
