@@ -11,8 +11,10 @@ from blockscope.llm.line_dedup import drop_boilerplate
 from blockscope.llm.lm_scoring import score_fluency
 from blockscope.llm.packing import pack_documents
 from blockscope.llm.personal_data import find_personal_data
+from blockscope.llm.ranked_search import rank_documents
 from blockscope.llm.secret_scan import find_secrets
 from blockscope.llm.simhash import near_duplicates
+from blockscope.llm.target_sampling import sample_by_target
 from blockscope.llm.toxicity import score_toxicity
 from blockscope.llm.vector_search import nearest_vectors
 
@@ -72,3 +74,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, as learned from the labels that are not held out."""
     return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark question best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def sampled_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with ranks for the twentieth drawn by their likeness to the benchmark."""
+    return sample_by_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
