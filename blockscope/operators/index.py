@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockscope.functions.documents import (
@@ -72,3 +72,73 @@ def misrouted_index_docs(docs: DataFrame, prefix: str = DEFAULT_INDEX_PREFIX) ->
         .groupBy("index", "expected_index")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def index_differences(lake: DataFrame, docs: DataFrame, prefix: str = DEFAULT_INDEX_PREFIX) -> DataFrame:
+    """What has to change so that the index holds exactly the lake's documents.
+
+    One row per (``index``, ``doc``) of which the lake gives another number of copies than the index
+    holds: ``action`` is 'add' or 'remove' and ``copies`` how many. Ids play no part.
+    """
+    wanted = with_documents(lake, prefix).select("index", "doc", F.lit(1).alias("one"))
+    present = docs.select("index", "doc", F.lit(-1).alias("one"))
+    surplus = wanted.unionByName(present).groupBy("index", "doc").agg(F.sum("one").alias("n")).where("n <> 0")
+    return surplus.select("index", "doc", F.when(F.col("n") > 0, "add").otherwise("remove").alias("action"), F.abs("n").alias("copies"))
+
+
+#: Documents of one text that a single task puts in order.
+NUMBERED_TOGETHER = 10_000
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``place``, the number of a document (from 1) among those of the same index and text.
+
+    A text that very many documents share is numbered in parts of bounded size, whose offsets come
+    from their counts.
+    """
+    text = ["index", "doc"]
+    parts = docs.groupBy(*text).agg(F.ceil(F.count("*") / NUMBERED_TOGETHER).alias("parts"))
+    split = docs.join(parts, text).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    sizes = split.groupBy(*text, "part").agg(F.count("*").alias("size"))
+    before = Window.partitionBy(*text).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*text, "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy(*text, "part").orderBy("doc_id"))
+    return split.withColumn("within", within).join(offsets, [*text, "part"]).select(*text, "doc_id", (F.col("offset") + F.col("within")).alias("place"))
+
+
+def index_changes(lake: DataFrame, docs: DataFrame, prefix: str = DEFAULT_INDEX_PREFIX) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents that carry out ``index_differences``.
+
+    Returns three tables: documents to add (``index``, ``doc_id``, ``doc``), documents to delete by id (the
+    same columns), and documents to delete by content (``index``, ``doc``, ``copies``). Added documents have the stable
+    ids of ``export_documents``, which no kept document holds. Documents that already have such an id stay.
+    Among the others, those without an id go first. Rows repeated under one id cannot be told apart by it,
+    so only the first counts as having one.
+    """
+    text = ["index", "doc"]
+    rows = docs.groupBy(*text, "doc_id").agg(F.count("*").alias("n"))
+    loose = rows.select(*text, (F.col("n") - F.col("doc_id").isNotNull().cast("int")).alias("n")).groupBy(*text).agg(F.sum("n").alias("loose"))
+    named = rows.where("doc_id is not null").select("index", "doc_id", "doc")
+    wanted = export_documents(lake, prefix)
+    changes = index_differences(lake, docs, prefix).join(loose, text, "left").withColumn("loose", F.coalesce("loose", F.lit(0)))
+
+    def first(candidates: DataFrame, others: DataFrame, action: str, copies: Column) -> DataFrame:
+        limits = changes.where(F.col("action") == action).select(*text, copies.alias("limit")).where("limit > 0")
+        free = candidates.join(limits, text, "left_semi").join(others, ["index", "doc_id", "doc"], "left_anti")
+        return _numbered(free).join(limits, text).where("place <= limit").select("index", "doc_id", "doc")
+
+    added = first(wanted, named, "add", F.col("copies"))
+    removed = first(named, wanted, "remove", F.col("copies") - F.col("loose"))
+    by_content = changes.where("action = 'remove' and loose > 0").select(*text, F.least("copies", "loose").alias("copies"))
+    return added, removed, by_content
+
+
+def after_changes(docs: DataFrame, added: DataFrame, removed: DataFrame, by_content: DataFrame) -> DataFrame:
+    """The index (``index``, ``doc_id``, ``doc``) once the given changes are applied to ``docs``."""
+    text = ["index", "doc"]
+    rows = docs.groupBy(*text, "doc_id").agg(F.count("*").alias("n"))
+    named = rows.where("doc_id is not null").select("index", "doc_id", "doc").join(removed, ["index", "doc_id", "doc"], "left_anti")
+    loose = rows.select(*text, (F.col("n") - F.col("doc_id").isNotNull().cast("int")).alias("n")).groupBy(*text).agg(F.sum("n").alias("n"))
+    left = loose.join(by_content, text, "left").withColumn("n", F.col("n") - F.coalesce("copies", F.lit(0))).where("n > 0")
+    kept = left.select("index", F.lit(None).cast("string").alias("doc_id"), "doc", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("one"))
+    return named.unionByName(kept.drop("one")).unionByName(added)

@@ -8,6 +8,7 @@ the shuffle, never a hot task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,3 +117,31 @@ def blocking_heatmap_by_year(
         aggs.append(F.sum(F.when(hit & (a | b), 1).otherwise(0)).alias(f"_v_{y}"))
     agg = rows.groupBy("country").agg(*aggs)
     return agg.select("country", *[rate(f"_b_{y}", f"_v_{y}").alias(f"y{y}") for y in years])
+
+
+#: Dimensions of the cube and the columns that each stands for.
+CUBE_DIMENSIONS = {
+    "year": ["year"],
+    "country": ["country"],
+    "application": ["application"],
+    "network": ["autonomous_system_number", "telecommunication_company"],
+    "platform": ["platform"],
+}
+
+
+def blocking_cube(df: DataFrame) -> DataFrame:
+    """Blocking measures for every subset of year, country, application, network and platform.
+
+    ``grouped_by`` names a row's subset; columns outside it are NULL. The rows are read once and counted by
+    all dimensions together; the subsets add up those counts.
+    """
+    columns = [column for own in CUBE_DIMENSIONS.values() for column in own]
+    counts = ["n", "n_blocked", "n_accessible", "n_unknown"]
+    finest = df.withColumn("year", F.year("date")).groupBy(*columns).agg(*measure_aggs())
+    names = list(CUBE_DIMENSIONS)
+    subsets = [chosen for size in range(len(names) + 1) for chosen in combinations(names, size)]
+    sets = [[F.col(column) for name in chosen for column in CUBE_DIMENSIONS[name]] for chosen in subsets]
+    inside = [F.when(F.grouping(own[0]) == 0, name) for name, own in CUBE_DIMENSIONS.items()]
+    sums = [F.sum(count).alias(count) for count in counts]
+    cube = finest.groupingSets(sets, *columns).agg(*sums, F.concat_ws(",", *inside).alias("grouped_by"))
+    return with_rates(cube).select("grouped_by", *columns, *VERDICT_MEASURES)

@@ -5,8 +5,8 @@ Every load ends in ``merge_objects``: the rows of the objects a load reads
 replace exactly those objects' earlier rows, wherever their dates put them,
 so reruns, replays and late measurements never duplicate or lose rows.
 ``archive`` is any raw-line source with ``objects(paths)`` and
-``day(day, test)`` (``LineTable`` or ``ObjectStore``); ``index`` is a
-``DocumentStore``.
+``list_day(day, test)`` (``LineTable`` or ``ObjectStore``); ``index`` is a
+``BulkFeed`` for a search engine or a ``DocumentStore``.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.functions.paths import archive_day, relative_path
-from blockscope.operators.index import export_documents
+from blockscope.functions.paths import archive_day, relative_path, test_dir
+from blockscope.operators.index import after_changes, export_documents, index_changes, index_differences
 from blockscope.operators.summary import gold_daily
 from blockscope.schema import APPS, DAILY_ORDER, PARTITION_COLUMNS
 from blockscope.sources.archive import lake_rows, normalize_lines
-from blockscope.sources.index_sink import DocumentStore
+from blockscope.sources.index_sink import BulkFeed, DocumentStore, bulk_lines, delete_by_query_lines, delete_lines
 from blockscope.sources.lake import as_stored, merge_objects, partition_files, read_lake, rows_in_partitions, stage, write_sized
-from blockscope.sources.manifest import manifest_rows, read_manifest, read_manifests, write_manifests
+from blockscope.sources.manifest import OBJECT_SUFFIX, manifest_rows, read_manifest, read_manifests, write_manifests
 
 
 def yesterday_utc() -> str:
@@ -66,7 +66,7 @@ def _load(
     objects: DataFrame,
     apps: Iterable[str],
     archive_root: str | None,
-    index: DocumentStore | None,
+    index: BulkFeed | DocumentStore | None,
 ) -> None:
     """Normalize ``lines`` of ``objects`` and merge them into the lake.
 
@@ -123,27 +123,26 @@ def ingest_day(
     spark: SparkSession,
     archive,
     lake_root: str,
-    index: DocumentStore | None,
+    index: BulkFeed | DocumentStore | None,
     day: str | dt.date | None,
     test: str,
     archive_root: str | None = None,
 ) -> None:
     """Load one archive day of one app into the index and the lake.
 
-    Objects are found by path pattern (``raw/<day>/*/*/<test>/``), not by a
-    listing. A day without objects changes nothing and is not an error.
+    Objects are those under ``raw/<day>/*/*/<test>/``; each is opened once. One
+    that has become empty loses its earlier rows. A day without objects
+    changes nothing and is not an error.
     """
-    d = _day_text(day or yesterday_utc())
-    lines = archive.day(d, test)
-    objects = lines.select("path").distinct()
-    _load(spark, lake_root, lines, objects, [test], archive_root, index)
+    objects = stage(archive.list_day(_day_text(day or yesterday_utc()), test))
+    _load(spark, lake_root, archive.objects(objects), objects, [test], archive_root, index)
 
 
 def daily_refresh(
     spark: SparkSession,
     archive,
     lake_root: str,
-    index: DocumentStore | None,
+    index: BulkFeed | DocumentStore | None,
     day: str | dt.date | None = None,
     order: Iterable[str] = tuple(DAILY_ORDER),
     archive_root: str | None = None,
@@ -161,11 +160,25 @@ def last_loaded_day(loaded: DataFrame) -> dt.date | None:
     return loaded.select(F.max(archive_day("path"))).first()[0]
 
 
+def log_objects(
+    objects: DataFrame, log_root: str, run_date: dt.date, log_epoch: str = "2019-01-01", loaded_at: dt.datetime | None = None
+) -> None:
+    """Append loaded objects to the file log: path, batch_id (days from ``log_epoch`` to the run), loaded_at, last_modified.
+
+    ``last_modified`` is what the listing said when the object was loaded, or null.
+    """
+    modified = F.col("last_modified") if "last_modified" in objects.columns else F.lit(None).cast("string")
+    number = (run_date - dt.date.fromisoformat(log_epoch)).days
+    time = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
+    rows = objects.select("path", F.lit(number).cast("bigint").alias("batch_id"), time.alias("loaded_at"), modified.alias("last_modified"))
+    rows.write.mode("append").parquet(log_root)
+
+
 def catch_up_missed_days(
     spark: SparkSession,
     archive,
     lake_root: str,
-    index: DocumentStore | None,
+    index: BulkFeed | DocumentStore | None,
     loaded: DataFrame,
     end_day: str | dt.date | None = None,
     log_root: str | None = None,
@@ -190,29 +203,79 @@ def catch_up_missed_days(
     for day in archive.days_with_objects(start, end) if start <= end else []:
         daily_refresh(spark, archive, lake_root, index, day, archive_root=archive_root)
         if log_root is not None:
-            objs = None
+            run_date = dt.datetime.strptime(day, "%Y%m%d").date() + dt.timedelta(days=1)
             for test in DAILY_ORDER:
-                o = archive.day(day, test).select("path").distinct()
-                objs = o if objs is None else objs.unionByName(o)
-            run_date = F.date_add(F.to_date(F.lit(day), "yyyyMMdd"), 1)
-            (
-                objs.select(
-                    "path",
-                    F.datediff(run_date, F.lit(log_epoch).cast("date")).cast("bigint").alias("batch_id"),
-                    F.current_timestamp().alias("loaded_at"),
-                )
-                .write.mode("append")
-                .parquet(log_root)
-            )
+                log_objects(archive.list_day(day, test), log_root, run_date, log_epoch)
         done.append(day)
     return done
 
 
+#: A complete ISO-8601 time with its offset.
+_FULL_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)$"
+
+
+def due_objects(listing: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Listed objects of the four apps that were never loaded or have changed since: path, last_modified.
+
+    An object has changed if the listing gives it a later time than its latest load, or no valid time. A log
+    that keeps the ``last_modified`` of each load settles the matter where the text is still the same.
+    """
+    known = F.col("last_modified") if "last_modified" in loaded.columns else F.lit(None).cast("string")
+    latest = loaded.select("path", "loaded_at", known.alias("seen")).groupBy("path").agg(
+        F.max("loaded_at").alias("loaded_at"), F.max_by("seen", "loaded_at").alias("seen")
+    )
+    modified = F.when(F.col("last_modified").rlike(_FULL_TIME), F.try_to_timestamp("last_modified"))
+    changed = F.coalesce(modified > F.col("loaded_at"), F.lit(True)) & ~F.col("seen").eqNullSafe(F.col("last_modified"))
+    objects = listing.where(F.col("path").endswith(OBJECT_SUFFIX) & test_dir("path").isin(list(APPS)))
+    objects = objects.groupBy("path").agg(F.max("last_modified").alias("last_modified"))
+    return objects.join(latest, "path", "left").where(F.col("loaded_at").isNull() | changed).select("path", "last_modified")
+
+
+def sync_lake_with_archive(
+    spark: SparkSession,
+    archive,
+    lake_root: str,
+    index: BulkFeed | DocumentStore | None,
+    listing: DataFrame,
+    log_root: str,
+    archive_root: str | None = None,
+) -> DataFrame:
+    """Load every listed object that the file log lacks or that changed since its last load.
+
+    The objects' rows and documents replace their earlier ones; an object without lines loses them. The log
+    at ``log_root`` gets the objects with the time at which the load began, so whatever changes meanwhile is
+    due again, while a second run over the same listing finds nothing. Returns the loaded objects.
+    """
+    began = dt.datetime.now(dt.timezone.utc)
+    due = stage(due_objects(listing, spark.read.option("mergeSchema", "true").parquet(log_root)))
+    if not due.isEmpty():
+        _load(spark, lake_root, archive.objects(due), due, list(APPS), archive_root, index)
+        log_objects(due, log_root, began.date(), loaded_at=began)
+    return due
+
+
+def sync_search_index(lake: DataFrame, docs: DataFrame, out_root: str) -> DataFrame:
+    """Bring a search index in line with the lake; returns its differences (index, doc, action, copies).
+
+    ``docs`` is an export of the index. Three folders are written to ``out_root``:
+
+    * ``bulk``: the bulk-API body that deletes surplus documents by id and adds missing ones;
+    * ``delete_by_query``: requests that remove surplus documents without an id of their own;
+    * ``documents``: the index as it is after both. Compared with the lake again, it shows no difference.
+    """
+    differences = stage(index_differences(lake, docs))
+    added, removed, by_content = (stage(part) for part in index_changes(lake, docs))
+    delete_lines(removed).unionByName(bulk_lines(added)).write.text(f"{out_root}/bulk")
+    delete_by_query_lines(by_content).write.text(f"{out_root}/delete_by_query")
+    after_changes(docs, added, removed, by_content).write.partitionBy("index").parquet(f"{out_root}/documents")
+    return differences
+
+
 def reload_objects(
     spark: SparkSession,
     archive,
     lake_root: str,
-    index: DocumentStore | None,
+    index: BulkFeed | DocumentStore | None,
     paths: DataFrame,
     archive_root: str | None = None,
 ) -> None:
@@ -240,7 +303,7 @@ def quarantine_and_load(
     lines: DataFrame,
     quarantine_root: str,
     lake_root: str,
-    index: DocumentStore | None = None,
+    index: BulkFeed | DocumentStore | None = None,
     archive_root: str | None = None,
 ) -> DataFrame:
     """Set bad raw lines aside with their reason, then load the clean ones.
@@ -275,7 +338,7 @@ def quarantine_and_load(
 def reindex_lake_slice(
     spark: SparkSession,
     lake_root: str,
-    index: DocumentStore | None,
+    index: BulkFeed | DocumentStore | None,
     date_from: str = "2025-01-01",
     date_to: str = "2025-12-31",
     countries: Iterable[str] | None = None,
@@ -351,5 +414,7 @@ __all__ = [
     "quarantine_and_load",
     "reindex_lake_slice",
     "reload_objects",
+    "sync_lake_with_archive",
+    "sync_search_index",
     "write_gold_daily",
 ]

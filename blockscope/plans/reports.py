@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blockscope.operators import (
     catalog,
     clusters,
+    conformed,
     coverage,
     failures,
     index,
@@ -21,6 +22,7 @@ from blockscope.operators import (
     sketches,
     summary,
     timeline,
+    websites,
 )
 from blockscope.sources import tables
 from blockscope.sources.archive import lake_rows, normalize_lines
@@ -36,6 +38,16 @@ def normalize_archive(spark: Spark, folder: str) -> DataFrame:
     return lake_rows(normalize_lines(tables.lines(spark, folder)))
 
 
+def conformed_measurements(spark: Spark, folder: str) -> DataFrame:
+    """Measurements of the four apps with one spelling per value, each measurement once."""
+    return conformed.conformed_measurements(tables.lines(spark, folder))
+
+
+def blocked_websites_by_country(spark: Spark, folder: str) -> DataFrame:
+    """Per country and website that looked blocked at least once: measurements, blocked ones, rate and blocking methods."""
+    return websites.blocked_websites_by_country(tables.lines(spark, folder))
+
+
 def raw_quality_report(spark: Spark, folder: str) -> DataFrame:
     """Per archive day and test directory (all five): lines, empty lines, lines that are not a JSON object or array of objects, objects without an exact valid time, and objects dated before their archive day."""
     return rawquality.raw_quality_report(tables.lines(spark, folder))
@@ -150,6 +162,11 @@ def blocking_summary_by_platform(spark: Spark, folder: str) -> DataFrame:
     return summary.blocking_summary(tables.lake(spark, folder), ["platform", "application"])
 
 
+def blocking_cube(spark: Spark, folder: str) -> DataFrame:
+    """Verdict counts and rates for every combination of year, country, app, network and platform."""
+    return summary.blocking_cube(tables.lake(spark, folder))
+
+
 def blocking_summary_by_app(spark: Spark, folder: str) -> DataFrame:
     """Worldwide verdict counts and rates per app."""
     return summary.blocking_summary(tables.lake(spark, folder), ["application"])

@@ -85,6 +85,19 @@ def parse_records(lines: DataFrame, keep: Iterable[str] = ("path",)) -> DataFram
     )
 
 
+def json_objects(lines: DataFrame, keep: Iterable[str] = ("path", "line_no")) -> DataFrame:
+    """Every JSON object of valid lines, alone or in an array: ``keep``, ``position`` in the array and its ``text``."""
+    first = first_character("line")
+    # As text an object and a string that starts like one look the same; as variants they differ.
+    typed = F.from_json("line", T.ArrayType(T.VariantType()), STRICT)
+    objects = F.filter(
+        F.from_json("line", T.ArrayType(T.StringType()), STRICT),
+        lambda text, place: F.coalesce(F.schema_of_variant(typed[place]).startswith("OBJECT"), text.startswith("{")),
+    )
+    texts = F.when(first == "{", F.array("line")).when(first == "[", objects)
+    return lines.where(is_valid_json("line")).select(*keep, F.posexplode(texts).alias("position", "text"))
+
+
 def record_count(line: str = "line") -> Column:
     """How many records ``parse_records`` gives for a line, without reading its fields."""
     is_array = (first_character(line) == "[") & is_valid_json(line)
@@ -186,6 +199,10 @@ class LineTable:
             (archive_day_text("path") == day) & (test_dir("path") == test)
         )
 
+    def list_day(self, day: str, test: str) -> DataFrame:
+        """Paths of the objects with lines under ``raw/<day>/*/*/<test>/``."""
+        return self.day(day, test).select("path").distinct()
+
     def all(self) -> DataFrame:
         return self.lines
 

@@ -5,6 +5,7 @@
   never duplicate. Each batch is written under its own batch id, and
   rewriting a batch id replaces it, which makes a replayed micro-batch
   harmless.
+* ``BulkFeed`` -- what each load changes in a search engine's index, as bulk-API bodies.
 * ``write_bulk_ndjson`` -- the bulk-API body (action line + source line per
   document) as text files, for any loader that speaks the bulk API.
 * ``write_elasticsearch`` -- the Elasticsearch Spark connector, when its
@@ -18,6 +19,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blockscope.operators.index import export_documents
+from blockscope.schema import MEASUREMENT_COLUMNS
+from blockscope.sources.lake import rows_of_objects
+
 DOC_COLUMNS = ["index", "doc_id", "doc"]
 
 
@@ -69,6 +74,49 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.concat(action, F.lit("\n"), F.col("doc")).alias("value"))
 
 
+def delete_lines(docs: DataFrame) -> DataFrame:
+    """One text value per document (``index``, ``doc_id``): the bulk action that deletes it."""
+    action = F.struct(F.struct(F.col("index").alias("_index"), F.col("doc_id").alias("_id")).alias("delete"))
+    return docs.select(F.to_json(action).alias("value"))
+
+
+def delete_by_query_lines(docs: DataFrame) -> DataFrame:
+    """One delete-by-query request per row of ``index``, ``doc`` and ``copies``, as JSON text.
+
+    It removes that many documents with exactly the fields of ``doc``, whatever their ids. The
+    fields are matched as exact terms, so text fields need a keyword mapping.
+    """
+    fields = F.from_json("doc", "map<string,string>")
+    same = F.transform(F.map_entries(fields), lambda entry: F.struct(F.create_map(entry["key"], entry["value"]).alias("term")))
+    absent = F.array_except(F.array(*map(F.lit, MEASUREMENT_COLUMNS)), F.map_keys(fields))
+    without = F.transform(absent, lambda name: F.struct(F.struct(name.alias("field")).alias("exists")))
+    query = F.struct(F.struct(same.alias("filter"), without.alias("must_not")).alias("bool"))
+    return docs.select(F.to_json(F.struct("index", F.col("copies").alias("max_docs"), query.alias("query"))).alias("value"))
+
+
+class BulkFeed:
+    """The changes of each load as bulk-API bodies for a search engine, one folder of text files per load.
+
+    Document ids follow from the lake's rows, so the documents that a load replaces are found in
+    the lake, which still holds the objects' earlier rows when the feed is written. Repeating a load
+    repeats its actions, and an engine that takes them twice ends in the same state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lake_root: str):
+        self.spark, self.root, self.lake_root = spark, root.rstrip("/"), lake_root
+
+    def write(self, docs: DataFrame, batch_id: str | None = None, replaced: DataFrame | None = None) -> str:
+        """Write one load's actions: deletions of outdated documents, then the new ones; returns the folder."""
+        body = bulk_lines(docs)
+        if replaced is not None:
+            outdated = export_documents(rows_of_objects(self.spark, self.lake_root, replaced))
+            gone = outdated.join(docs.select("index", "doc_id"), ["index", "doc_id"], "left_anti")
+            body = delete_lines(gone).unionByName(body)
+        folder = f"{self.root}/{batch_id or uuid.uuid4().hex}"
+        body.write.mode("overwrite").text(folder)
+        return folder
+
+
 def write_bulk_ndjson(docs: DataFrame, path: str) -> None:
     """Write the bulk-API body for ``docs`` as text files under ``path``."""
     bulk_lines(docs).write.mode("overwrite").text(path)
@@ -80,7 +128,7 @@ def write_elasticsearch(docs: DataFrame, nodes: str, port: int = 9200, wan_only:
     Documents are written under ``doc_id``, so a retried append overwrites
     instead of duplicating. Needs the connector package on the classpath.
     """
-    from blockscope.schema import LAKE_SCHEMA, MEASUREMENT_COLUMNS
+    from blockscope.schema import LAKE_SCHEMA
 
     fields = F.from_json("doc", LAKE_SCHEMA, {"dateFormat": "yyyy-MM-dd"})
     rows = docs.select(fields.alias("d"), "index", "doc_id").select(

@@ -291,6 +291,24 @@ def _date_filter(dates: list) -> Column:
     return cond
 
 
+def rows_of_objects(spark: SparkSession, root: str, sources: DataFrame) -> DataFrame:
+    """The lake rows that came from the given objects (column ``source_file``).
+
+    The object index names the dates that hold them; other dates are not read.
+    """
+    from blockscope.functions.paths import archive_day_text
+
+    if not lake_exists(spark, root):
+        return spark.createDataFrame([], LAKE_SCHEMA)
+    if not lake_exists(spark, object_index_path(root)):
+        build_object_index(spark, root)
+    wanted = sources.select("source_file").distinct()
+    days = [row["day"] for row in wanted.select(archive_day_text("source_file").alias("day")).distinct().collect()]
+    entries = read_object_index(spark, root, days).join(wanted, "source_file", "left_semi")
+    dates = [row["date"] for row in entries.select("date").distinct().collect()]
+    return read_lake(spark, root).where(_date_filter(dates)).join(wanted, "source_file", "left_semi").select(*LAKE_COLUMNS)
+
+
 def merge_objects(
     spark: SparkSession,
     root: str,
