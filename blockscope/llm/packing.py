@@ -9,19 +9,23 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockscope.llm.staging import staged
 
+# Executors may not have this package installed, so its functions travel with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEQUENCE_LENGTH = 2_048
 END_OF_DOCUMENT = b"\0\0\0\0"
 #: How byte-level BPE cuts a text before it merges.
@@ -61,6 +65,8 @@ class _Encoded(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.encoding = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=_byte_ranks(tokenizer_json), special_tokens={})
+        self.added = {token["content"]: token["id"].to_bytes(4, "little") for token in json.loads(tokenizer_json)["added_tokens"]}
+        self.between = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
@@ -73,16 +79,17 @@ class _Encoded(dict):
             self[word] = ids
         return ids
 
-    def document(self, text: str) -> bytes:
+    def ordinary(self, text: str) -> bytes:
         if SPACE_RUN.search(text):
             return self.encode(text)
         first, *words = text.split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
-
-@lru_cache(maxsize=1)
-def _encoded(tokenizer_json: str) -> _Encoded:
-    return _Encoded(tokenizer_json)
+    def document(self, text: str) -> bytes:
+        """The ids of a text. Added tokens stand for themselves; what lies between them is encoded apart."""
+        if not any(token in text for token in self.added):
+            return self.ordinary(text)
+        return b"".join(self.added[part] if part in self.added else self.ordinary(part) for part in self.between.split(text) if part)
 
 
 def _cut(ids: bytes, length: int) -> list[dict]:
@@ -99,18 +106,16 @@ def _cut(ids: bytes, length: int) -> list[dict]:
 def token_pieces(text: Column, tokenizer_json: str, length: int = SEQUENCE_LENGTH) -> Column:
     """Array of (piece, start, length, ids_crc32) of a text's token ids and the closing id 0.
 
-    Null texts count as empty. Only documents of more than ``length`` ids are cut. Strings that
-    name special tokens are ordinary text.
+    Null texts count as empty. Only documents of more than ``length`` ids are cut. A string that names
+    an added token, such as an end-of-text mark, becomes that token.
     """
 
     @F.arrow_udf(returnType=T.ArrayType(PIECE))
-    def pieces(texts: pa.Array) -> pa.Array:
-        encoded = _encoded(tokenizer_json)
-        rows = []
-        for text in texts:
-            rows.append(_cut(encoded.document(text.as_py() or "") + END_OF_DOCUMENT, length))
+    def pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoded = _Encoded(tokenizer_json)
         kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
-        return pa.array(rows, pa.list_(kind))
+        for texts in columns:
+            yield pa.array([_cut(encoded.document(text.as_py() or "") + END_OF_DOCUMENT, length) for text in texts], pa.list_(kind))
 
     return pieces(text)
 

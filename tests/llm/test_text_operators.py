@@ -143,9 +143,9 @@ def test_short_and_dense_questions_are_found_at_every_word(spark, docs_of):
 def test_sequences_hold_all_token_ids(docs_of):
     random.seed(5)
     odd = ["".join(random.choices([" ", "\n", "\xa0", "a", "é", "7", "'s", "!", "😀"], k=40)) for _ in range(200)]
-    texts = ODD + odd
+    marks = ["end <|endoftext|> start", "<|endoftext|>", "a  <|endoftext|>\n\n b<|endoftext|><|endoftext|>", "<|endoftext |> <|ENDOFTEXT|>"]
+    texts = ODD + odd + marks + ["".join(random.choices([*marks, " ", "\n", "word"], k=9)) for _ in range(50)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in pack_documents(docs_of(texts)).collect():
         pieces[row.doc_id].append(row)
