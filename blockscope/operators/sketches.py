@@ -83,3 +83,30 @@ def stratified_sample(
     order = Window.partitionBy(*strata, "_bin").orderBy("_key", *cols, "_copy")
     part = edge.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= F.col("_need")).drop("_r")
     return whole.unionByName(part).select(*cols)
+
+
+#: Size of the stored network sketches: their standard error is 1.04 / 2 ** (SKETCH_SIZE / 2), below 1%.
+SKETCH_SIZE = 14
+
+
+def network_summaries(df: DataFrame) -> DataFrame:
+    """One summary per (date, country, application) of the dated rows: n and a sketch of its networks.
+
+    Sketches can be added up: the networks of a month are those of the union of its daily sketches.
+    """
+    sketch = F.hll_sketch_agg("autonomous_system_number", SKETCH_SIZE).alias("networks")
+    return df.where("date is not null").groupBy("date", "country", "application").agg(F.count("*").alias("n"), sketch)
+
+
+def active_networks_to_date(summaries: DataFrame) -> DataFrame:
+    """Per date and app: rows of the day, and estimated networks since the start of its month and of its year.
+
+    Reads stored ``network_summaries`` only. Each daily sketch joins the running ones of its month and year once.
+    """
+    daily = summaries.groupBy("date", "application").agg(F.sum("n").alias("n"), F.hll_union_agg("networks").alias("networks"))
+
+    def since(start: str):
+        days = Window.partitionBy("application", F.trunc("date", start)).orderBy("date")
+        return F.hll_sketch_estimate(F.hll_union_agg("networks").over(days.rowsBetween(Window.unboundedPreceding, 0)))
+
+    return daily.select("date", "application", "n", since("month").alias("networks_month"), since("year").alias("networks_year"))

@@ -8,6 +8,8 @@ country holds a large share of all rows.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,63 +149,50 @@ def coverage_gaps(df: DataFrame, keys=KEYS) -> DataFrame:
 
 def blocking_changepoints(
     df: DataFrame,
-    span_days: int = 14,
     min_verdicts: int = 30,
     min_shift: float = 0.3,
+    penalty: float = 15.0,
     keys=KEYS,
 ) -> DataFrame:
     """Days where a group's blocking rate moves to a new level.
 
-    For each measured day, compare the blocking rate of the ``span_days``
-    calendar days before it with that of the day and the ``span_days - 1``
-    days after it; both sides need ``min_verdicts`` verdicts. A changepoint is
-    a day whose absolute shift is at least ``min_shift`` and the largest
-    within ``span_days`` on either side, so a single level change is reported
-    once. ``direction`` is 'up' (more blocking) or 'down'.
+    Each group's days are cut into periods of one rate each, so that the verdicts are as likely as possible
+    when every further period costs ``penalty`` (in log likelihood). Of all ways to cut, dynamic programming finds the best.
+    A period has at least ``min_verdicts`` verdicts. Returned is the first day of each period whose rate
+    differs by at least ``min_shift`` from that of the period before, so a spell gives both its start and its
+    end. ``direction`` is 'up' (more blocking) or 'down'; ``n_before`` and ``n_after`` count the periods' verdicts.
+
+    A group's series has one row per day, so it fits a task however many measurements there are.
     """
-    d = daily_verdicts(df, keys)
-    before = _days(keys, -span_days, -1)
-    after = _days(keys, 0, span_days - 1)
-    sides = d.select(
-        *keys,
-        "date",
-        "day",
-        F.sum("n_blocked").over(before).alias("_b0"),
-        F.sum("n_verdicts").over(before).alias("_v0"),
-        F.sum("n_blocked").over(after).alias("_b1"),
-        F.sum("n_verdicts").over(after).alias("_v1"),
-    )
-    scored = sides.where(
-        (F.col("_v0") >= min_verdicts) & (F.col("_v1") >= min_verdicts)
-    ).select(
-        *keys,
-        "date",
-        "day",
-        rate("_b0", "_v0").alias("rate_before"),
-        rate("_b1", "_v1").alias("rate_after"),
-        F.col("_v0").alias("n_before"),
-        F.col("_v1").alias("n_after"),
-    ).withColumn("shift", F.col("rate_after") - F.col("rate_before"))
-    near = _days(keys, -span_days, span_days)
-    peaks = scored.withColumn("_peak", F.max(F.abs("shift")).over(near)).where(
-        (F.abs("shift") >= min_shift) & (F.abs("shift") == F.col("_peak"))
-    )
-    # Of peak days closer than span_days to the previous one, keep the first.
-    prev = F.lag("day").over(Window.partitionBy(*keys).orderBy("day"))
-    return (
-        peaks.withColumn("_prev", prev)
-        .where(F.col("_prev").isNull() | (F.col("day") - F.col("_prev") > span_days))
-        .select(
-            *keys,
-            "date",
-            "rate_before",
-            "rate_after",
-            "shift",
-            F.when(F.col("shift") > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"),
-            "n_before",
-            "n_after",
-        )
-    )
+    shown = "date date, rate_before double, rate_after double, shift double, direction string, n_before long, n_after long"
+    fields = ", ".join(f"{key} string" for key in keys)
+
+    def periods(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("date")
+        blocked, verdicts = (np.concatenate([[0], days[name].cumsum()]) for name in ("n_blocked", "n_verdicts"))
+        cost, start = np.zeros(len(verdicts)), np.zeros(len(verdicts), int)
+        for end in range(1, len(verdicts)):
+            b, v = blocked[end] - blocked[:end], verdicts[end] - verdicts[:end]
+            free = v - b
+            unlikely = -(b * np.log(np.maximum(b, 1) / v) + free * np.log(np.maximum(free, 1) / v))
+            total = np.where(v >= min_verdicts, cost[:end] + unlikely + penalty, np.inf)
+            start[end] = total.argmin()
+            cost[end] = total[start[end]]
+        cuts = [len(verdicts) - 1]
+        while cuts[-1] and np.isfinite(cost[-1]):
+            cuts.append(start[cuts[-1]])
+        cuts.reverse()
+        rows = []
+        for before, cut, after in zip(cuts, cuts[1:], cuts[2:]):
+            n = verdicts[cut] - verdicts[before], verdicts[after] - verdicts[cut]
+            rates = (blocked[cut] - blocked[before]) / n[0], (blocked[after] - blocked[cut]) / n[1]
+            if abs(rates[1] - rates[0]) >= min_shift:
+                group = [days[key].iloc[0] for key in keys]
+                rows.append([*group, days["date"].iloc[cut], *rates, rates[1] - rates[0], "up" if rates[1] > rates[0] else "down", *n])
+        return pd.DataFrame(rows, columns=[*keys, *(field.split()[0] for field in shown.split(", "))])
+
+    daily = daily_verdicts(df, keys).where("n_verdicts > 0").select(*keys, "date", "n_blocked", "n_verdicts")
+    return daily.groupBy(*keys).applyInPandas(periods, f"{fields}, {shown}")
 
 
 def current_status(df: DataFrame, keys=KEYS) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from blockscope.functions.paths import archive_day, relative_path, test_dir
 from blockscope.operators.index import after_changes, export_documents, index_changes, index_differences
+from blockscope.operators.sketches import network_summaries
 from blockscope.operators.summary import gold_daily
 from blockscope.schema import APPS, DAILY_ORDER, PARTITION_COLUMNS
 from blockscope.sources.archive import lake_rows, normalize_lines
@@ -382,6 +383,16 @@ def compact_lake(
     return read_lake(spark, lake_root)
 
 
+def write_network_summaries(rows: DataFrame, out_root: str) -> DataFrame:
+    """Store the daily network summaries of ``rows``, partitioned by date; returns all stored ones.
+
+    Only the dates in ``rows`` are replaced, so after a load the lake's rows of the touched dates are enough.
+    """
+    summaries = network_summaries(rows).hint("rebalance", "date")
+    summaries.write.partitionBy("date").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(out_root)
+    return rows.sparkSession.read.parquet(out_root)
+
+
 def write_gold_daily(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:
     """Materialize daily measures per (date, country, application), partitioned by date.
 
@@ -417,4 +428,5 @@ __all__ = [
     "sync_lake_with_archive",
     "sync_search_index",
     "write_gold_daily",
+    "write_network_summaries",
 ]
