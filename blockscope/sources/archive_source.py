@@ -9,7 +9,8 @@ A stream takes the archive's days in order. Its offset is the last day read, so
 it, and the folders of a day are listed by the tasks that read them. Each object is opened once.
 
 Options: ``root``; ``tests``, the test directories to read, parted by commas; ``from`` and ``to``, the first and last
-day as YYYYMMDD. By default ``to`` is yesterday (UTC), because objects still arrive during a day.
+day as YYYYMMDD; ``tasks``, the most tasks that share the hours of a batch. By default ``to`` is yesterday (UTC), because objects
+still arrive during a day.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass
-class HourFolder(InputPartition):
-    """One hour of an archive day, the part that a task reads."""
+class HourFolders(InputPartition):
+    """Hours of archive days that one task reads."""
 
-    uri: str
+    uris: list[str]
 
 
 class _Folders:
@@ -46,6 +47,7 @@ class _Folders:
         self.root = options["root"].rstrip("/") + "/"
         self.tests = options.get("tests", ",".join(ALL_TEST_DIRS)).split(",")
         yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+        self.tasks = int(options.get("tasks", "1000"))
         self.first, self.last = options.get("from", ""), options.get("to", yesterday.strftime("%Y%m%d"))
 
     def _children(self, folder: str) -> list[str]:
@@ -59,11 +61,12 @@ class _Folders:
         """Days with a folder, within the chosen ones."""
         return [day for day in self._children(f"{self.root}raw/") if len(day) == 8 and day.isdigit() and self.first <= day <= self.last]
 
-    def hours(self, days: list[str]) -> list[HourFolder]:
-        return [HourFolder(f"{self.root}raw/{day}/{hour}/") for day in days for hour in self._children(f"{self.root}raw/{day}/")]
+    def hours(self, days: list[str]) -> list[HourFolders]:
+        uris = [f"{self.root}raw/{day}/{hour}/" for day in days for hour in self._children(f"{self.root}raw/{day}/")]
+        return [HourFolders(uris[first :: self.tasks]) for first in range(min(self.tasks, len(uris)))]
 
-    def read(self, partition: HourFolder) -> Iterator[pa.RecordBatch]:
-        listed = objectio.list_objects([pa.RecordBatch.from_pydict({"prefix": [partition.uri]})])
+    def read(self, partition: HourFolders) -> Iterator[pa.RecordBatch]:
+        listed = objectio.list_objects([pa.RecordBatch.from_pydict({"prefix": partition.uris})])
         for batch in listed:
             paths = [path for path in batch["path"].to_pylist() if path.endswith(".jsonl.gz") and path.rsplit("/", 2)[1] in self.tests]
             yield from objectio.read_objects([pa.RecordBatch.from_pydict({"path": pa.array(paths, pa.string())})])
@@ -72,7 +75,7 @@ class _Folders:
 class ArchiveReader(_Folders, DataSourceReader):
     """Reads all chosen days at once."""
 
-    def partitions(self) -> list[HourFolder]:
+    def partitions(self) -> list[HourFolders]:
         return self.hours(self.days())
 
 
@@ -85,7 +88,7 @@ class ArchiveStreamReader(_Folders, DataSourceStreamReader):
     def latestOffset(self) -> dict:
         return {"day": max(self.days(), default="")}
 
-    def partitions(self, start: dict, end: dict) -> list[HourFolder]:
+    def partitions(self, start: dict, end: dict) -> list[HourFolders]:
         return self.hours([day for day in self.days() if start["day"] < day <= end["day"]])
 
 
