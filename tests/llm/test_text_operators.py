@@ -126,12 +126,30 @@ def test_boilerplate_is_relative_to_the_site(docs_of):
 def test_reparameterised_questions_need_consistent_slots(spark, docs_of):
     question = "Anna has 3 red apples and buys 3 more apples at the old market. How many apples does Anna have after that?"
     benchmark = spark.createDataFrame([(7, question), (8, None), (9, "too short")], "item_id long, text string")
-    texts = ["x y z " + question + " and so on", question.replace("3", "5").replace("Anna", "Maria"), question.replace("3", "5", 1), "other words " * 40, None, ""]
+    part = question.replace("old market", "shop").replace("after that", "now")
+    texts = ["x y z " + question + " and so on", part.replace("3", "5").replace("Anna", "Maria"), part.replace("3", "5", 1), "other words " * 40, None, "", question.replace("3", "5", 1)]
     rows = find_contaminated(docs_of(texts), benchmark).orderBy("doc_id").collect()
-    assert [(row.doc_id, row.item_id, row.changed) for row in rows] == [(0, 7, False), (1, 7, True)]
+    # One changed "3" of two is no proof of a leak in a partial copy, but a copy of all plain words is one.
+    assert [(row.doc_id, row.item_id, row.changed) for row in rows] == [(0, 7, False), (1, 7, True), (6, 7, True)]
     assert {row.doc_id for row in drop_contaminated(docs_of(texts), benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_values_may_change_their_number_of_words(spark, docs_of):
+    question = "Mary Ann pours 1,050 ml of juice into glasses that hold 1.5 cups each. How many glasses does Mary Ann fill before the jug is empty?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [
+        question.replace("1,050", "70").replace("Mary Ann", "Bob"),
+        question.replace("1,050", "2,070"),
+        question.upper(),
+        question.lower(),
+        question.replace("of juice", "of very fresh juice").replace("before the", "just before the big"),
+        "Mary Ann reads 1,050 pages. " * 20,
+        "The jug is empty. How many glasses of juice does Bob hold? Each cup is full of 70 ml.",
+    ]
+    padded = [f"Some words before it, then: {text} And words that follow." for text in texts]
+    assert sorted(row.doc_id for row in find_contaminated(docs_of(padded), benchmark).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_short_and_dense_questions_are_found_at_every_word(spark, docs_of):
     questions = ["how many red apples remain", "Tom has 3 apples. Anna has 5", "Tom has 3 4 6 7 apples, Anna Bob Carl Dora eat"]
     benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
