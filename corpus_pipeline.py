@@ -58,11 +58,17 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Applies all stages to the table ``documents`` of a folder.
 
     Each stage's result is written as Parquet under the session's checkpoint folder and read again,
-    so a lost executor never repeats an earlier stage.
+    so a lost executor never repeats an earlier stage. It is deleted once the next stage is written; the
+    last one stays, as the returned table reads it.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    place = f"{shared_folder(spark)}/corpus-{uuid4()}"
+    place, before = f"{shared_folder(spark)}/corpus-{uuid4()}", None
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{place}/{name}")
-        docs = spark.read.parquet(f"{place}/{name}")
+        written = f"{place}/{name}"
+        stage(spark, docs, folder).write.parquet(written)
+        docs = spark.read.parquet(written)
+        if before:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        before = written
     return docs

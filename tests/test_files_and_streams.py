@@ -83,6 +83,16 @@ def test_streaming_summary_counts_each_object_once_across_restarts(spark, tmp_di
     )
 
 
+def test_quality_counts_hold_each_object_once_under_a_new_checkpoint(spark, tmp_dir):
+    root, out = tmp_dir + "/archive", tmp_dir + "/out"
+    put(root, "raw/20240105/10/IR/signal/a.jsonl.gz", [record("IR", "ok"), "broken"])
+    archive_stream.quality_counts_stream(spark, root, out, tmp_dir + "/first")
+    put(root, "raw/20240105/10/IR/signal/b.jsonl.gz", [record("IR", "ok")])
+    archive_stream.quality_counts_stream(spark, root, out, tmp_dir + "/second")
+    found = archive_stream.read_quality_counts(spark, out).collect()
+    assert sorted((os.path.basename(r["path"]), r["n_lines"], r["n_invalid"]) for r in found) == [("a.jsonl.gz", 2, 1), ("b.jsonl.gz", 1, 0)]
+
+
 def test_object_reader_streams_lines_in_bounded_batches(tmp_dir):
     import pyarrow as pa
 
