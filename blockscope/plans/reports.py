@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockscope.operators import (
     catalog,
+    causes,
     clusters,
     conformed,
     coverage,
+    endpoints,
     failures,
     index,
     methods,
@@ -48,6 +50,11 @@ def blocked_websites_by_country(spark: Spark, folder: str) -> DataFrame:
     return websites.blocked_websites_by_country(tables.lines(spark, folder))
 
 
+def blocked_endpoints_by_country(spark: Spark, folder: str) -> DataFrame:
+    """Per country and whatsapp server address that failed at least once: attempts, failures, the rate elsewhere and the commonest failure."""
+    return endpoints.blocked_endpoints_by_country(tables.lines(spark, folder))
+
+
 def raw_quality_report(spark: Spark, folder: str) -> DataFrame:
     """Per archive day and test directory (all five): lines, empty lines, lines that are not a JSON object or array of objects, objects without an exact valid time, and objects dated before their archive day."""
     return rawquality.raw_quality_report(tables.lines(spark, folder))
@@ -244,6 +251,16 @@ def accessibility_drop_alerts(spark: Spark, folder: str) -> DataFrame:
     return timeline.accessibility_drop_alerts(tables.lake(spark, folder))
 
 
+def accessibility_drop_causes(spark: Spark, folder: str) -> DataFrame:
+    """Each alerted drop in accessibility split by network, resolver and platform."""
+    return causes.accessibility_drop_causes(tables.lake(spark, folder))
+
+
+def accessibility_shift_explained(spark: Spark, folder: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """How much of each app's change in accessibility each country's rate and share of measurements explain."""
+    return causes.accessibility_shift_explained(tables.lake(spark, folder), cutoff)
+
+
 def first_blocking_onset(spark: Spark, folder: str) -> DataFrame:
     """First day per country and app with at least 10 verdicts and a blocking rate of at least 0.5."""
     return timeline.first_blocking_onset(tables.lake(spark, folder))

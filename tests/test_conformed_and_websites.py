@@ -1,4 +1,4 @@
-"""Conformed measurements and blocked websites against a plain Python reading of the raw lines."""
+"""Conformed measurements, blocked websites and server addresses against a plain Python reading of the raw lines."""
 
 import collections
 import datetime
@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from blockscope.operators.conformed import conformed_measurements
+from blockscope.operators.endpoints import blocked_endpoints_by_country
 from blockscope.operators.websites import blocked_websites_by_country
 from blockscope.plans import reports
 from helpers import bag
@@ -101,6 +102,30 @@ def websites(rows):
     return out
 
 
+def endpoints(rows):
+    tried = collections.defaultdict(list)
+    for _, _, record in objects(rows, "whatsapp", number=None):
+        keys = record.get("test_keys")
+        attempts = keys.get("tcp_connect") if isinstance(keys, dict) else None
+        for attempt in attempts if isinstance(attempts, list) else []:
+            attempt = attempt if isinstance(attempt, dict) else {}
+            ip, port, status = (attempt.get(name) for name in ("ip", "port", "status"))
+            status = status if isinstance(status, dict) else {}
+            if isinstance(ip, str) and type(port) is int and isinstance(status.get("success"), bool):
+                tried[ip, port, record.get("probe_cc")].append((status["success"], status.get("failure")))
+    out = []
+    for (ip, port, country), found in tried.items():
+        failures = [failure for success, failure in found if not success]
+        elsewhere = [success for key, others in tried.items() if key[:2] == (ip, port) and key[2] != country for success, _ in others]
+        named = collections.Counter(failure for failure in failures if isinstance(failure, str))
+        if failures:
+            out.append((
+                country, ip, port, len(found), len(failures), len(failures) / len(found),
+                elsewhere.count(False) / len(elsewhere) if elsewhere else None, min(named, key=lambda name: (-named[name], name), default=None),
+            ))
+    return out
+
+
 def raw_lines(folder):
     return duckdb.sql(f"SELECT path, line_no, line FROM '{os.path.join(folder, 'archive_lines.parquet')}'").fetchall()
 
@@ -111,6 +136,7 @@ def test_reports_match_a_plain_reading(spark, data_root, scale):
     rows = raw_lines(folder)
     assert bag(reports.conformed_measurements(spark, folder).collect()) == bag(conformed(rows))
     assert bag(reports.blocked_websites_by_country(spark, folder).collect()) == bag(websites(rows))
+    assert bag(reports.blocked_endpoints_by_country(spark, folder).collect()) == bag(endpoints(rows))
 
 
 # The lines below are made up for these tests.
@@ -148,3 +174,20 @@ def test_false_and_its_text_differ(spark):
     found = blocked_websites_by_country(frame).collect()
     assert bag(found) == bag(websites(rows))
     assert {tuple(row.methods) for row in found if row.country} == {("dns", "false", "tcp_ip")}
+
+
+def test_only_typed_attempts_count(spark):
+    good = {"ip": "192.0.2.1", "port": 443, "status": {"success": False, "failure": "timeout"}}
+    changes = [
+        {}, {}, {"status": {"success": False, "failure": "reset"}}, {"status": {"success": False, "failure": "reset"}}, {"status": {"success": True, "failure": "timeout"}},
+        {"status": {"success": False, "failure": None}}, {"status": {"success": False, "failure": 5}}, {"status": {"success": "false"}}, {"status": "x"}, {"status": None},
+        {"port": "443"}, {"port": 443.0}, {"port": 443.5}, {"port": None}, {"port": True}, {"port": 80, "status": {"success": False}}, {"ip": 1}, {"ip": None}, {"ip": ""},
+    ]
+    attempts = [dict(good, **change) for change in changes] + ["text", 5, None, [good]]
+    records = [{"probe_cc": country, "test_keys": {"tcp_connect": attempts}} for country in ("IR", "IR", "DE", None, "")]
+    records += [{"probe_cc": "FR", "test_keys": {"tcp_connect": [dict(good, status={"success": True})]}}, {"test_keys": {"tcp_connect": good}}]
+    records += [{"test_keys": "text"}, {"test_keys": [good]}, {"test_keys": {"tcp_connect": None}}, {"test_keys": {}}, {}]
+    frame, rows = table(spark, "whatsapp", [json.dumps(record) for record in records] + [json.dumps(records[:2]), json.dumps(records[0])[:-1]])
+    found = blocked_endpoints_by_country(frame).collect()
+    assert bag(found) == bag(endpoints(rows))
+    assert {row.main_failure for row in found if row.ip and row.port == 443} == {"reset"}
