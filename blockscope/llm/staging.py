@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 def staged(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's checkpoint folder.
 
-    Only narrow tables (ids, hashes, scores) are staged, never texts.
+    Only narrow tables (ids, hashes, scores) and samples of bounded size are staged, never all texts.
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)

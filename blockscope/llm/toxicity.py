@@ -8,6 +8,7 @@ lexicon. The summed weight, on its own and relative to the text's length, gives
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockscope.llm.staging import staged
+
 #: Letters of other scripts that look like Latin ones, and digits written for letters.
 LOOKALIKES = {
     "а": "a", "в": "b", "с": "c", "е": "e", "н": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "о": "o", "р": "p", "ѕ": "s", "т": "t",
@@ -27,6 +30,11 @@ LOOKALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t",
 }
 FOLDED = str.maketrans(LOOKALIKES)
+#: Signs that stand for a letter between letters, but end a sentence or name a price elsewhere.
+SIGNS = str.maketrans({"!": "i", "@": "a", "$": "s"})
+SIGNS_IN_WORD = re.compile(r"(?<=[^\W_])[!@$]+(?=[^\W_])")
+#: Accents that follow their letter, soft hyphens and characters without width.
+UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LENGTHS = range(4, 11)
 
@@ -43,8 +51,13 @@ class ToxicityModel:
 
 
 def fold(text: str) -> str:
-    """Lower case, with look-alike letters and digits replaced by the Latin letters they stand for."""
-    return text.lower().translate(FOLDED)
+    """Lower case, with look-alike letters, digits and signs replaced by the Latin letters they stand for.
+
+    Full-width and mathematical letters become plain ones; accents and invisible characters go.
+    """
+    if not text.isascii():
+        text = UNSEEN.sub("", unicodedata.normalize("NFKD", text).lower())
+    return SIGNS_IN_WORD.sub(lambda signs: signs[0].translate(SIGNS), text.lower()).translate(FOLDED)
 
 
 @lru_cache(maxsize=4)
@@ -69,8 +82,8 @@ def _hits(text: str, entries: tuple[tuple[str, float | None], ...]) -> dict[int,
         elif not text[last + 1 : last + 2].isalpha():
             excepted.append((start, last))
     for start, last in excepted:
-        for position in [p for p in hits if start <= p <= last]:
-            del hits[position]
+        for position in range(start, last + 1):
+            hits.pop(position, None)
     return hits
 
 
@@ -130,7 +143,7 @@ def learn_toxicity(
     """Learns stems, exception phrases and score weights from labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1; rows with nulls are left out). About ``max_rows`` of
-    them, chosen by a hash of the id, are read; this bounds the fit whatever the corpus holds.
+    them, chosen by a hash of the id, are read and stored once; this bounds the fit whatever the corpus holds.
     A stem needs ``min_documents`` toxic documents and a log-odds weight of ``min_lift``; the
     ``max_stems`` with the most evidence are kept. A phrase of two words that begins with a stem
     is an exception if it occurs in ``min_documents`` clean documents and in no toxic one.
@@ -139,7 +152,7 @@ def learn_toxicity(
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    rows = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
     sizes = dict(rows.groupBy("toxic").count().collect())
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
@@ -192,7 +205,8 @@ def held_out(doc_id: Column) -> Column:
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: doc_id, held_out, score (0 to 1) and predicted (1 from a score of 0.5).
 
-    The model is learned from labels that are not held out. Only texts are inputs of a score.
+    The model is learned from labels that are not held out. Only texts are inputs of a score, so repeated
+    rows all stay and score alike.
     """
     model = learn_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", toxicity_score(F.col("text"), model).alias("score"))
@@ -200,6 +214,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose toxicity score is 0.5 or more."""
+    """``docs`` without the documents whose toxicity score is 0.5 or more; repeated rows stay or go together."""
     model = learn_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
     return docs.where(toxicity_score(F.col("text"), model) < 0.5)

@@ -22,7 +22,7 @@ from blockscope.llm.packing import pack_documents
 from blockscope.llm.personal_data import find_personal_data
 from blockscope.llm.secret_scan import find_secrets
 from blockscope.llm.simhash import keep_one_of_each, near_duplicates
-from blockscope.llm.toxicity import drop_toxic, score_toxicity, toxicity_score, ToxicityModel
+from blockscope.llm.toxicity import ToxicityModel, drop_toxic, fold, lexicon_weight, score_toxicity, toxicity_score
 
 ODD = [None, "", " \n\t ", "x" * 200_000, "9" * 50_000, "a b " * 30_000, "same text", "same text", "😀 é <|endoftext|> \x00 end"]
 
@@ -123,6 +123,45 @@ def test_boilerplate_is_relative_to_the_site(docs_of):
     assert {row.text for row in few.collect()} == {"Menu\na", "Menu\nb"}
 
 
+def cut_by_hand(rows):
+    """Texts after the removal of boilerplate, counted line by line."""
+    split = {(source, text): {line.strip(" ") for line in text.split("\n")} - {""} for source, text in rows if text is not None}
+    size = Counter(source for (source, _), lines in split.items() if lines)
+    on_site = Counter((source, line) for (source, _), lines in split.items() for line in lines)
+    carriers = defaultdict(set)
+    for (_, text), lines in split.items():
+        for line in lines:
+            carriers[line].add(text)
+
+    def goes(source, text, line):
+        words, pages = len(line.split()), on_site[source, line]
+        if words >= 20:
+            return len(carriers[line]) >= 3 and text != kept_on[line]
+        return pages >= 3 and pages * words**2 > 0.2 * size[source]
+
+    cut = []
+    kept_on = {line: min(texts, key=lambda text: int(np.int64(np.uint64(xxhash.xxh64_intdigest(text, 42))))) for line, texts in carriers.items()}
+    for source, text in rows:
+        cut.append(text if text is None else "\n".join(line for line in text.split("\n") if not line.strip(" ") or not goes(source, text, line.strip(" "))))
+    return cut
+
+
+def test_boilerplate_depends_on_length_and_passages_stay_once(spark):
+    random.seed(5)
+    passages = [" ".join(f"w{random.randrange(9999)}" for _ in range(60)) for _ in range(3)]
+    rows = []
+    for k in range(600):
+        own = [f"page {k} tells its own story", "And." if k % 9 == 0 else "", " All rights are reserved by us " if k % 9 == 1 else "", passages[k // 100] if k % 100 < 3 - (k > 200) and k < 300 else ""]
+        rows.append((None if k % 50 == 7 else f"s{k % 3 // 2}", "\n".join(own)))
+    rows += rows[:20] + [("s0", None), ("s0", ""), ("s1", "\n \n")]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, source string, text string").withColumn("_boilerplate", F.lit("x"))
+    found = drop_boilerplate(docs, "source").orderBy("doc_id").collect()
+    assert [row.text for row in found] == cut_by_hand(rows)
+    whole = "\n".join({row.text: "" for row in found if row.text})
+    assert [whole.count(passage) for passage in passages] == [1, 1, 2] and "And." in whole
+    assert whole.count("All rights") < 3
+
+
 def test_reparameterised_questions_need_consistent_slots(spark, docs_of):
     question = "Anna has 3 red apples and buys 3 more apples at the old market. How many apples does Anna have after that?"
     benchmark = spark.createDataFrame([(7, question), (8, None), (9, "too short")], "item_id long, text string")
@@ -211,6 +250,30 @@ def test_toxicity_folds_disguises_and_respects_exceptions(docs_of):
     assert all(score > 0.5 for score in scores[:3]) and len(set(scores[3:])) == 1 and scores[3] < 0.5
 
 
+def test_toxicity_sees_through_written_disguises():
+    disguised = ["ｉｄｉｏｔ", "𝐈𝐝𝐢𝐨𝐭", "ïdíöt", "id!ot", "i\u200bdi\u00adot", "ID10T"]
+    assert {fold(text) for text in disguised} == {"idiot"}
+    assert fold("Stop! A$ b@d") == "stop! a$ bad"
+
+
+def weight_by_hand(text, stems, exceptions):
+    """Heaviest stem of each word outside exception phrases, word by word."""
+    words = [(m.start(), m[0]) for m in re.finditer(r"[^\W\d_]+", text)]
+    spared = {start for start, _ in words for phrase in exceptions for at in range(max(0, start - len(phrase) + 1), start + 1)
+              if re.match(rf"(?<![^\W\d_]){phrase}(?![^\W\d_])", text[at:]) and (at == 0 or not text[at - 1].isalpha())}
+    return sum(max((weight for stem, weight in stems.items() if word.startswith(stem)), default=0) for start, word in words if start not in spared)
+
+
+def test_lexicon_weight_matches_a_reading_word_by_word(docs_of):
+    random.seed(7)
+    stems, exceptions = {"abc": 1.0, "abcd": 2.0, "bad": 4.0}, frozenset({"bad abc", "abc bad", "bad cat"})
+    texts = [random.choice(["", " ", ", "]).join(random.choice(["abc", "abcd", "abcde", "bad", "cat", "badly", "x"]) + random.choice([" ", " ", ". "]) for _ in range(k)) for k in range(80)]
+    texts.append("bad cat abcd " * 60_000)
+    rows = docs_of(texts).select("doc_id", lexicon_weight(F.col("text"), stems, exceptions).alias("weight")).orderBy("doc_id").collect()
+    assert [row.weight for row in rows[:-1]] == [weight_by_hand(text, stems, exceptions) for text in texts[:-1]]
+    assert rows[-1].weight == 120_000
+
+
 def test_sample_prefers_documents_like_the_target(spark, docs_of):
     docs = docs_of(["good clean words here"] * 50 + ["bad junk noise spam"] * 50 + [None, ""])
     drawn = sample_like_target(docs, docs.where("doc_id < 25").select("doc_id"), 0.5).collect()
