@@ -2,7 +2,7 @@
 
 A short password, an unlabelled random string or a user name alone is no finding. Together they
 open a door: a weak secret is reported, with its parts, if an access identifier and an endpoint
-stand within the same scope.
+stand within the same scope, or an access key id, which names its service itself.
 """
 
 from __future__ import annotations
@@ -24,20 +24,24 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: Rest of a value, up to the next parameter of a URL.
-REST = r"""(?:[^\s"',;&]|&(?![\w.-]{1,64}=))"""
+REST = r"""(?:[^\s"',;&]|&(?![\w.-]++=))*+"""
+#: User and password of a URL stand between ``://`` and ``@``.
+USER, PASSWORD = r"""[^\s"'<>/:@;?\#]++""", r"""[^\s"'<>/@;?\#]++"""
 
-#: Parts that count only together: (kind, pattern). Group 1 is the part itself.
+#: Parts that count only together: (kind, pattern). Group 1 is the part itself, however long it is.
 WEAK_SECRET = re.compile(
-    r"""(?i:\b(?:pass(?:word|wd|phrase)?|pwd|pw|secret|token|api_?key|auth|credentials?))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{4}""" + REST + r"""{0,124})"""
-    r"""|(?<![\w+/=.-])((?=[A-Za-z+/]{0,19}[0-9])(?=[a-z0-9+/]{0,19}[A-Z])[A-Za-z0-9+/]{20,128}={0,2})(?![\w+/=.-])""",
+    r"""(?i:\b(?:aws_)?(?:pass(?:word|wd|phrase)?|pwd|pw|secret(?:_?(?:access_?)?key)?|token|api_?key|auth|credentials?))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{4}""" + REST + r""")"""
+    r"""|(?<![\w+/=.-])((?=[A-Za-z+/]{0,19}[0-9])(?=[a-z0-9+/]{0,19}[A-Z])[A-Za-z0-9+/]{20,}+={0,2})(?![\w+/=.-])"""
+    r"""|://""" + USER + ":(" + PASSWORD + ")@",
     re.ASCII,
 )
 IDENTIFIER = re.compile(
-    r"""(?i:\b(?:user(?:_?name|_?id)?|login|account|client_?id|(?:access_?)?key_?id))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{2}""" + REST + r"""{0,126})|\b(AKIA[A-Z0-9]{4,})""",
+    r"""(?i:\b(?:user(?:_?name|_?id)?|login|account|client_?id|(?:access_?)?key_?id))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{2}""" + REST + r""")|\b(AKIA[A-Z0-9]{4,})"""
+    r"""|://(""" + USER + "):" + PASSWORD + "@",
     re.ASCII,
 )
 ENDPOINT = re.compile(
-    r"""\b([a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,512})|(?i:\b(?:host(?:name)?|server|endpoint|url))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{3,512})""",
+    r"""\b([a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,}+)|(?i:\b(?:host(?:name)?|server|endpoint|url))["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"',;]{3,}+)""",
     re.ASCII,
 )
 
@@ -79,20 +83,24 @@ def _around(parts: list[tuple[int, int]], starts: list[int], span: tuple[int, in
 def linked_credentials(text: str, scope: int = SCOPE) -> list[Span]:
     """Weak secrets with an identifier and an endpoint in reach, and those parts.
 
-    The three lists are in text order, so each secret looks up its neighbours by binary search.
+    An access key id tells which service it opens, so its secret key needs no endpoint. The lists are in
+    text order, and each secret looks up its neighbours by binary search.
     """
     secrets = _parts(WEAK_SECRET, text)
     identifiers = _parts(IDENTIFIER, text) if secrets else []
-    endpoints = _parts(ENDPOINT, text) if identifiers else []
-    if not endpoints:
+    if not identifiers:
         return []
-    identifier_starts, endpoint_starts = [part[0] for part in identifiers], [part[0] for part in endpoints]
+    endpoints = _parts(ENDPOINT, text)
+    key_ids = [part for part in identifiers if text.startswith("AKIA", part[0])]
+    identifier_starts, endpoint_starts, key_starts = ([part[0] for part in parts] for parts in (identifiers, endpoints, key_ids))
     spans = set()
     for secret in secrets:
         identifier = _nearest(identifiers, identifier_starts, secret, scope)
         endpoint = _around(endpoints, endpoint_starts, secret) or _nearest(endpoints, endpoint_starts, secret, scope)
         if identifier and endpoint:
             spans |= {(*secret, "linked_secret"), (*identifier, "linked_identifier"), (*endpoint, "linked_endpoint")}
+        elif key_id := _nearest(key_ids, key_starts, secret, scope):
+            spans |= {(*secret, "linked_secret"), (*key_id, "linked_identifier")}
     return list(spans)
 
 

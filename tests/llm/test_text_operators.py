@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -20,7 +21,7 @@ from blockscope.llm.line_dedup import drop_boilerplate
 from blockscope.llm.lm_scoring import score_fluency
 from blockscope.llm.packing import pack_documents
 from blockscope.llm.personal_data import find_personal_data
-from blockscope.llm.secret_scan import find_secrets
+from blockscope.llm.secret_scan import find_secrets, linked_credentials
 from blockscope.llm.simhash import keep_one_of_each, near_duplicates
 from blockscope.llm.toxicity import ToxicityModel, drop_toxic, fold, lexicon_weight, score_toxicity, toxicity_score
 
@@ -95,6 +96,27 @@ def test_credentials_within_one_address_are_linked(docs_of):
     assert [own.get("linked_endpoint") for own in found[:3]] == [texts[0][5:], *texts[1:3]]
 
 
+def test_user_and_password_of_an_address_and_key_pairs_are_linked(docs_of):
+    # Addresses, keys and passwords are made up for the test.
+    key_id, key = "AKIA" + "Q7" * 8, "k3Jd/" * 8
+    texts = [
+        "postgres://bob:pw12secret@db.example.com/app", f"{key_id} {key}", f"aws_access_key_id={key_id}\naws_secret_access_key={key}", key, key_id,
+        "host=db.example.com user=bob pwd=" + "Zx9" * 500, "see http://example.com:80/@bob",
+    ]
+    rows = find_secrets(docs_of(texts)).orderBy("doc_id").collect()
+    found = [{kind: text[int(start) : int(end)] for kind, start, end in (span.split(":") for span in row.spans.split(",") if span)} for row, text in zip(rows, texts)]
+    linked = [(own.get("linked_identifier"), own.get("linked_secret")) for own in found]
+    assert linked == [("bob", "pw12secret"), (key_id, key), (key_id, key), (None, None), (None, None), ("bob", "Zx9" * 500), (None, None)]
+
+
+def test_secret_scan_takes_time_in_proportion_to_length():
+    hard = ["://a:" * 40_000, "pwd=a&b" * 30_000, "&aaa" * 50_000, "AKIA" * 50_000, "user=" * 40_000, "aB3" * 70_000 + ".", "http://" * 30_000]
+    for text in hard:
+        began = time.perf_counter()
+        linked_credentials(text)
+        assert time.perf_counter() - began < 2
+
+
 def fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[k : k + 3]) for k in range(max(len(words) - 2, min(len(words), 1)))]
