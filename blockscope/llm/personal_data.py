@@ -3,7 +3,7 @@
 Addresses, numbers and the like in standard form are found by pattern and check digit. Generators
 with high recall also propose spans in looser forms, such as ``jane (at) example (dot) org`` or a phone
 number without its country code. Boosted trees judge these by format and by the words before them,
-and a threshold calibrated on rows held back from training decides which are reported.
+and a threshold calibrated on forms and words that the trees have not seen decides which are reported.
 
 Everything runs as DataFrame operations. Positions come from the gaps between matches, summed in
 a window, so the cost is linear in the length of a text.
@@ -30,7 +30,7 @@ LOOSE_EMAIL = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{2,64}+(?: ?[\[(]at[\])] ?[A-Za-z0-9-]{2,63}(?:(?: ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]{2,63}){1,4}"
     r"| at [A-Za-z0-9-]{2,63}(?: dot [A-Za-z0-9-]{2,63}){1,4})"
 )
-LOOSE_NUMBER = r"(?<![A-Za-z0-9+.-])\(?[0-9](?:[ ().-]{0,2}[0-9]){8,18}+(?![A-Za-z0-9])"
+LOOSE_NUMBER = r"(?<![A-Za-z0-9+.-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}+(?![A-Za-z0-9])"
 
 KINDS = ("email", "ip", "card", "phone")
 LOOSE_KINDS = ("loose_email", "loose_number")
@@ -38,12 +38,53 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 #: Words before a span that speak for or against personal data.
 CUES = {
-    "mail": "mail|contact|write|reach",
-    "phone": "phone|call|tel|mobile|fax|ring|whatsapp",
-    "identity": "ssn|social security|passport|card|account|patient",
-    "other": "order|invoice|ref|version|isbn|page|total|price|sku|serial|build|part",
+    "mail": "e-?mail|mail|contact|write|reach",
+    "phone": "phone|telephone|call|called|calling|dial|tel|tlf|telefon|mobile|cell|handy|fax|ring|text|sms|whatsapp",
+    "identity": "ssn|social security|passport|card|account|patient|licen[cs]e|tax id",
+    "other": "order|invoice|ref|reference|room|version|isbn|issn|page|pages|total|price|sku|serial|build|part|model|ticket|article|batch|no",
+}
+#: A date, or two years.
+DATE = (
+    r"^(?:(?:19|20)[0-9]{2}[ .-]?[01][0-9][ .-]?[0-3][0-9](?![0-9])|[0-3]?[0-9][ .-][0-3]?[0-9][ .-](?:19|20)[0-9]{2}$"
+    r"|(?:1[0-9]|20)[0-9]{2}[ .-]{1,2}(?:1[0-9]|20)[0-9]{2}$)"
+)
+FEATURES = ("mail_form", "digits", "groups", "first", "last", "zero", "parens", "decimal", "luhn", "year", "date", *CUES)
+
+#: Spellings of numbers and addresses: (kind, spelling, what it is). Each # is a random digit and each ~ a space, hyphen or dot.
+#: ``personal`` ones count unless the words before speak against it, ``open`` ones only if those speak for it, ``never`` ones not at all.
+FITTED_FORMS = [
+    ("loose_number", "(###) ###~####", "personal"), ("loose_number", "###~###~####", "personal"), ("loose_number", "0###~#######", "personal"),
+    ("loose_number", "00##~###~#######", "personal"), ("loose_number", "###-##-####", "personal"), ("loose_number", "0##~##~##~##~##", "personal"),
+    ("loose_number", "0####~######", "personal"), ("loose_number", "0##~###~####", "personal"),
+    ("loose_number", "##~##~##~##", "open"), ("loose_number", "###~####", "open"), ("loose_number", "3###~####", "open"), ("loose_number", "#######", "open"),
+    ("loose_number", "5#######", "open"), ("loose_number", "##########", "open"), ("loose_number", "###~###~###", "open"), ("loose_number", "##~##~####", "open"),
+    ("loose_number", "############", "never"), ("loose_number", "################", "never"), ("loose_number", "##############", "never"),
+    ("loose_number", "20##-0#-1# 1#", "never"), ("loose_number", "20##~0#~1#", "never"), ("loose_number", "1#~0#~20##", "never"), ("loose_number", "20##0#1#", "never"),
+    ("loose_number", "19##~20##", "never"), ("loose_number", "#.########", "never"), ("loose_number", "##.######", "never"), ("loose_number", "#~###~###", "never"),
+    ("loose_number", "#.## #.## #.## #.##", "never"), ("loose_number", "978~#~##~######~#", "never"), ("loose_number", "10.#.#####.####", "never"),
+    ("loose_number", "20##~####~####", "never"), ("loose_number", "####~####~####~####", "never"), ("loose_number", "##.#.##.####", "never"),
+    ("loose_email", "user## (at) mail# (dot) org", "personal"), ("loose_email", "first.last# at mail## dot com", "personal"), ("loose_email", "user# [at] site##.net", "personal"),
+    ("loose_email", "jane.doe (at) example (dot) org", "personal"), ("loose_email", "info at example dot com", "personal"),
+    ("loose_email", "looked at point dot #", "never"), ("loose_email", "####### at ## dot ##", "never"), ("loose_email", "## at ## dot ##", "never"),
+]
+FITTED_WORDS = {
+    "for": ["phone: ", "call me on ", "call ", "tel. ", "contact ", "mobile ", "ssn ", "passport "],
+    "neutral": ["", "and ", "the ", "with "],
+    "against": ["order ", "version ", "isbn ", "invoice ", "reference "],
+}
+#: Other spellings and words, to calibrate with.
+CALIBRATION_FORMS = [
+    ("loose_number", "(0##) ###~####", "personal"), ("loose_number", "0##~###~##~##", "personal"), ("loose_number", "0###~###~###", "personal"),
+    ("loose_number", "###~##~##", "open"), ("loose_number", "##~###~###", "open"), ("loose_number", "6########", "open"),
+    ("loose_number", "20##~1#~0#", "never"), ("loose_number", "0#~1#~19##", "never"), ("loose_number", "18##~19##", "never"), ("loose_number", "##.#######", "never"),
+    ("loose_number", "#~###~###~###", "never"), ("loose_number", "979~##~####~##~#", "never"), ("loose_number", "###############", "never"),
+    ("loose_email", "office[at]example.net", "personal"), ("loose_email", "j.roe# at post# dot net", "personal"), ("loose_email", "####### at # dot #", "never"),
+]
+CALIBRATION_WORDS = {
+    "for": ["ring ", "fax: ", "whatsapp ", "dial ", "patient "],
+    "neutral": ["was ", "of ", "in "],
+    "against": ["page ", "total ", "serial ", "part ", "ticket "],
 }
-FEATURES = ("mail_form", "digits", "groups", "length", "signs", "parens", "dots", "luhn", "year", *CUES)
 TRAINING_ROWS = 6_000
 PRECISION = 0.97
 
@@ -113,57 +154,46 @@ def _features(rows: DataFrame) -> DataFrame:
         "mail_form": F.col("kind") == "loose_email",
         "digits": F.length(digits),
         "groups": F.size(F.split("value", "[^0-9]+")),
-        "length": F.length("value"),
-        "signs": F.length(F.regexp_replace("value", "[^-]", "")),
+        "zero": digits.startswith("0"),
         "parens": F.length(F.regexp_replace("value", "[^(]", "")),
-        "dots": F.length(F.regexp_replace("value", "[^.]", "")),
+        "decimal": F.col("value").rlike(r"^[0-9]{1,3}[.][0-9]{5,}$"),
         "luhn": F.length(digits).between(12, 19) & passes_luhn(digits),
-        "year": F.col("value").rlike("^(?:19|20)[0-9]{2}[ .-]"),
+        "first": F.length(F.regexp_extract("value", "^[^0-9]*([0-9]+)", 1)),
+        "last": F.length(F.regexp_extract("value", "([0-9]*)$", 1)),
+        "year": F.col("value").rlike("^(?:1[5-9]|20)[0-9]{2}[ .-]"),
+        "date": F.col("value").rlike(DATE),
     } | {name: F.col("before").rlike(rf"\b(?:{words})\b") for name, words in CUES.items()}
     named = rows.withColumns({f"_{name}": features[name].cast("double") for name in FEATURES})
     return VectorAssembler(inputCols=[f"_{name}" for name in FEATURES], outputCol="_features").transform(named).drop(*(f"_{name}" for name in FEATURES))
 
 
-def training_spans(spark: SparkSession, rows: int = TRAINING_ROWS) -> DataFrame:
-    """Invented spans in loose forms with the words before them; label 1 for personal data.
+def training_spans(spark: SparkSession, forms: list[tuple[str, str, str]], words: dict[str, list[str]], rows: int = TRAINING_ROWS) -> DataFrame:
+    """Invented spans with the words before them (kind, value, before); label 1 for personal data.
 
-    Each form takes random digits for ``#``. The forms are the usual spellings of phone and identity
-    numbers and addresses, and of the dates, versions, order and serial numbers that resemble them.
+    Every form meets every group of words, so the trees learn when it is the form that counts and when the words.
     """
-    forms = [
-        (1, "loose_number", "(###) ###-####"), (1, "loose_number", "###-###-####"), (1, "loose_number", "### ### ####"), (1, "loose_number", "0### #######"),
-        (1, "loose_number", "00## ### #######"), (1, "loose_number", "###-##-####"), (1, "loose_email", "user## (at) mail# (dot) org"),
-        (1, "loose_email", "first.last# at mail## dot com"), (1, "loose_email", "user# [at] site##.net"),
-        (1, "loose_email", "jane.doe (at) example (dot) org"), (1, "loose_email", "info at example dot com"), (1, "loose_email", "office[at]example.net"),
-        (0, "loose_number", "##########"), (0, "loose_number", "############"), (0, "loose_number", "################"), (0, "loose_number", "###############"),
-        (0, "loose_number", "20##-0#-1# 1#"), (0, "loose_number", "#.## #.## #.## #.##"), (0, "loose_number", "978-#-##-######-#"), (0, "loose_number", "10.#.#####.####"),
-        (0, "loose_number", "20##-####-####"), (0, "loose_number", "#### #### #### ####"), (0, "loose_email", "looked at point dot #"),
-        (0, "loose_email", "####### at ## dot ##"),
-    ]
-    cues = [(1, ""), (1, "the "), (1, "phone: "), (1, "call me on "), (1, "contact "), (1, "mail "), (1, "ssn "), (0, ""), (0, "and "), (0, "the "), (0, "order "), (0, "version "), (0, "isbn "), (0, "invoice ")]
-    form = F.array(*(F.struct(F.lit(a).alias("label"), F.lit(b).alias("kind"), F.lit(c).alias("value")) for a, b, c in forms))
-    before = [F.array(*(F.lit(text) for label, text in cues if label == wanted)) for wanted in (0, 1)]
-    picked = spark.range(0, rows, 1, 2).withColumn("form", F.get(form, (F.col("id") % len(forms)).cast("int")))
-    number = F.abs(F.xxhash64("id"))
-    filled = reduce(lambda value, k: F.regexp_replace(value, "^([^#]*)#", F.concat(F.lit("$1"), F.substring(F.lpad(number.cast("string"), 19, "7"), 19 - k, 1))), range(17), F.col("form.value"))
-    return picked.select(
-        "id",
-        F.col("form.label").cast("double").alias("label"),
-        "form.kind",
-        filled.alias("value"),
-        F.when(F.col("form.label") == 1, F.get(before[1], F.pmod(F.hash("id"), F.lit(7)))).otherwise(F.get(before[0], F.pmod(F.hash("id"), F.lit(7)))).alias("before"),
+    def listed(fields: list[str], values: list[tuple]) -> Column:
+        return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(fields, row))) for row in values))
+
+    said = [(side, text) for side, texts in words.items() for text in texts]
+    picked = spark.range(0, rows, 1, 2).select(
+        F.get(listed(["kind", "value", "what"], forms), (F.col("id") % len(forms)).cast("int")).alias("form"),
+        F.get(listed(["side", "text"], said), (F.floor(F.col("id") / len(forms)) % len(said)).cast("int")).alias("said"),
+        F.lpad(F.abs(F.xxhash64("id")).cast("string"), 19, "7").alias("number"),
+        F.substring(F.lit(" -."), F.pmod(F.hash("id"), F.lit(3)) + 1, F.lit(1)).alias("sign"),
     )
+    filled = reduce(lambda value, k: F.regexp_replace(value, "^([^#]*)#", F.concat(F.lit("$1"), F.substring("number", 19 - k, 1))), range(17), F.replace(F.col("form.value"), F.lit("~"), F.col("sign")))
+    personal = F.when(F.col("form.what") == "personal", F.col("said.side") != "against").otherwise((F.col("form.what") == "open") & (F.col("said.side") == "for"))
+    return picked.select(personal.cast("double").alias("label"), "form.kind", filled.alias("value"), F.col("said.text").alias("before"))
 
 
-def fit_span_judge(spans: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, dict[str, float]]:
-    """Boosted trees fitted to labelled spans, and per kind the lowest score that is precise enough.
+def fit_span_judge(spans: DataFrame, others: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, dict[str, float]]:
+    """Boosted trees fitted to labelled ``spans``, and per kind the lowest score that is precise enough on ``others``.
 
-    A quarter of the spans is held back to calibrate the thresholds. A kind for which no score
-    reaches ``precision`` gets a threshold above 1 and reports nothing.
+    A kind for which no score reaches ``precision`` gets a threshold above 1 and reports nothing.
     """
-    points = _features(spans).withColumn("held_back", F.col("id") % 4 == F.floor(F.col("id") / 4) % 4).select("label", "kind", "_features", "held_back")
-    model = GBTClassifier(labelCol="label", featuresCol="_features", maxIter=12, maxDepth=4, seed=7).fit(points.where("not held_back"))
-    scored = model.transform(points.where("held_back")).select("kind", "label", vector_to_array("probability")[1].alias("score"))
+    model = GBTClassifier(labelCol="label", featuresCol="_features", maxIter=15, maxDepth=5, seed=7).fit(_features(spans).select("label", "_features"))
+    scored = model.transform(_features(others)).select("kind", "label", vector_to_array("probability")[1].alias("score"))
     levels = scored.select("*", F.explode(F.array(*(F.lit(k / 20) for k in range(10, 20)))).alias("level")).where("score >= level")
     precise = levels.groupBy("kind", "level").agg(F.avg("label").alias("precision")).where(F.col("precision") >= precision)
     found = dict(precise.groupBy("kind").agg(F.min("level")).collect())
@@ -177,7 +207,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``base_sha256`` covers the four well-formed kinds. A loose span is reported if it does not
     touch a well-formed one. Null texts count as empty; rows that repeat both id and text give one row.
     """
-    model, thresholds = fit_span_judge(training_spans(docs.sparkSession))
+    spark = docs.sparkSession
+    model, thresholds = fit_span_judge(training_spans(spark, FITTED_FORMS, FITTED_WORDS), training_spans(spark, CALIBRATION_FORMS, CALIBRATION_WORDS))
     candidates = _candidates(docs)
     base = F.col("kind").isin(*KINDS)
     checked = candidates.where(~base | _well_formed(F.col("kind"), F.col("value")))

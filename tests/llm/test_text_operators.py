@@ -76,6 +76,20 @@ def test_irregular_personal_data_and_lookalikes(docs_of):
     assert [row.n_loose for row in find_personal_data(docs).orderBy("doc_id").collect()] == [1, 1, 0, 0]
 
 
+def test_words_before_a_number_decide_where_its_form_does_not(docs_of):
+    # Numbers and addresses are made up for the test.
+    personal = [
+        "tlf. 22 33 44 55", "call 555 0132 now", "(415) 555-0132", "mobile 07700 900123", "phone: 5550132", "ssn 219-09-9999", "dial 555-0199",
+        "text me on 070 123 45 67",
+    ]
+    other = [
+        "Room 12, reference 219-09-9999", "on 2024-01-05 we", "from 1998-2004", "pi is 3.14159265", "sold 1.250.000 cars", "at 52.520008", "version 10.2.30.4000",
+        "population 8405837", "the 12.05.2019 issue", "isbn 978-3-16-148410-0", "in 20240105 logs", "order 5550132",
+    ]
+    found = {row.doc_id: row.n_loose for row in find_personal_data(docs_of(personal + other)).collect()}
+    assert [text for key, text in enumerate(personal + other) if found[key] != (key < len(personal))] == []
+
+
 def test_weak_secrets_count_only_together(docs_of):
     parts = ["host=db.example.com", "user=bob", "pwd=abcd"]
     texts = [" ".join(parts), *parts, " ".join(parts[:2]), (" " * 500).join(parts)]
