@@ -25,8 +25,8 @@ from blockscope.operators.sketches import network_summaries
 from blockscope.operators.summary import gold_daily
 from blockscope.schema import APPS, DAILY_ORDER, PARTITION_COLUMNS
 from blockscope.sources.archive import lake_rows, normalize_lines
-from blockscope.sources.index_sink import BulkFeed, DocumentStore, bulk_lines, delete_by_query_lines, delete_lines
-from blockscope.sources.lake import as_stored, merge_objects, partition_files, read_lake, rows_in_partitions, stage, write_sized
+from blockscope.sources.index_sink import BulkFeed, DocumentStore, bulk_lines, delete_by_query_lines, delete_lines, write_bulk_ndjson
+from blockscope.sources.lake import as_stored, merge_objects, partition_files, read_lake, rows_in_partitions, stage, staging, write_sized
 from blockscope.sources.manifest import OBJECT_SUFFIX, manifest_rows, read_manifest, read_manifests, write_manifests
 
 
@@ -135,8 +135,9 @@ def ingest_day(
     that has become empty loses its earlier rows. A day without objects
     changes nothing and is not an error.
     """
-    objects = stage(archive.list_day(_day_text(day or yesterday_utc()), test))
-    _load(spark, lake_root, archive.objects(objects), objects, [test], archive_root, index)
+    with staging(spark) as keep:
+        objects = keep(archive.list_day(_day_text(day or yesterday_utc()), test))
+        _load(spark, lake_root, archive.objects(objects), objects, [test], archive_root, index)
 
 
 def daily_refresh(
@@ -265,10 +266,11 @@ def sync_search_index(lake: DataFrame, docs: DataFrame, out_root: str) -> DataFr
     * ``documents``: the index as it is after both. Compared with the lake again, it shows no difference.
     """
     differences = stage(index_differences(lake, docs))
-    added, removed, by_content = (stage(part) for part in index_changes(lake, docs))
-    delete_lines(removed).unionByName(bulk_lines(added)).write.text(f"{out_root}/bulk")
-    delete_by_query_lines(by_content).write.text(f"{out_root}/delete_by_query")
-    after_changes(docs, added, removed, by_content).write.partitionBy("index").parquet(f"{out_root}/documents")
+    with staging(docs.sparkSession) as keep:
+        added, removed, by_content = (keep(part) for part in index_changes(lake, docs))
+        delete_lines(removed).unionByName(bulk_lines(added)).write.text(f"{out_root}/bulk")
+        delete_by_query_lines(by_content).write.text(f"{out_root}/delete_by_query")
+        after_changes(docs, added, removed, by_content).write.partitionBy("index").parquet(f"{out_root}/documents")
     return differences
 
 
@@ -321,17 +323,18 @@ def quarantine_and_load(
     bad = bad.select("path", "line_no", "line", "reason")
     objects = lines.select("path").distinct()
     entries = bad.withColumn("day", archive_day("path"))
-    if quarantine_exists(spark, quarantine_root):
-        # The other objects of the days this run touches keep their entries.
-        days = entries.select("day").distinct()
-        kept = spark.read.parquet(quarantine_root).join(days, "day", "left_semi").join(objects, "path", "left_anti")
-        entries = stage(entries.unionByName(kept))
-    (
-        entries.write.partitionBy("day")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(quarantine_root)
-    )
+    with staging(spark) as keep:
+        if quarantine_exists(spark, quarantine_root):
+            # The other objects of the days this run touches keep their entries.
+            days = entries.select("day").distinct()
+            kept = spark.read.parquet(quarantine_root).join(days, "day", "left_semi").join(objects, "path", "left_anti")
+            entries = keep(entries.unionByName(kept))
+        (
+            entries.write.partitionBy("day")
+            .option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .parquet(quarantine_root)
+        )
     _load(spark, lake_root, good, objects, list(APPS), archive_root, index)
     return bad
 
@@ -358,6 +361,13 @@ def reindex_lake_slice(
     return docs.select("index", "doc_id", "doc")
 
 
+def export_search_documents(rows: DataFrame, out_root: str) -> DataFrame:
+    """Write the bulk-API body that puts every row's document into the index of its year; returns the documents."""
+    docs = export_documents(rows)
+    write_bulk_ndjson(docs, out_root)
+    return docs
+
+
 def compact_lake(
     spark: SparkSession,
     lake_root: str,
@@ -375,11 +385,12 @@ def compact_lake(
     """
     sizes = partition_files(spark, lake_root, date_from, date_to)
     needed = F.ceil(F.col("bytes") / target_bytes)
-    misfit = stage(sizes.where((F.col("n_files") > needed) | (F.col("largest") > 2 * target_bytes)))
-    size, n_rows = misfit.agg(F.sum("bytes"), F.sum("n_rows")).first()
-    if n_rows:
-        rows = stage(rows_in_partitions(read_lake(spark, lake_root, date_from, date_to), misfit))
-        write_sized(rows, lake_root, PARTITION_COLUMNS, max(1, int(target_bytes * n_rows / size)), mode="overwrite")
+    with staging(spark) as keep:
+        misfit = keep(sizes.where((F.col("n_files") > needed) | (F.col("largest") > 2 * target_bytes)))
+        size, n_rows = misfit.agg(F.sum("bytes"), F.sum("n_rows")).first()
+        if n_rows:
+            rows = keep(rows_in_partitions(read_lake(spark, lake_root, date_from, date_to), misfit))
+            write_sized(rows, lake_root, PARTITION_COLUMNS, max(1, int(target_bytes * n_rows / size)), mode="overwrite")
     return read_lake(spark, lake_root)
 
 
@@ -420,6 +431,7 @@ __all__ = [
     "catch_up_missed_days",
     "compact_lake",
     "daily_refresh",
+    "export_search_documents",
     "extract_file_manifests",
     "ingest_day",
     "quarantine_and_load",

@@ -10,7 +10,8 @@ older partitions, and survives reruns and replays.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,25 +167,44 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's checkpoint directory.
-
-    The merge reads the partitions it then overwrites; a reliable checkpoint
-    in the shared checkpoint folder cuts that lineage, so a lost executor
-    never re-reads files the commit has already replaced.
-    """
-    try:
-        folder = df.sparkSession.sparkContext.getCheckpointDir()
-    except Exception:
-        folder = "unknown"
+def _checkpoint_folder(spark: SparkSession) -> str:
+    folder = spark.sparkContext.getCheckpointDir()
     if folder is None:
         raise ValueError(
             "lake merges stage their result in the checkpoint folder: set spark.checkpoint.dir "
             "(or SparkContext.setCheckpointDir) to a folder every executor can reach"
         )
+    return folder
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's checkpoint directory, for as long as the caller may read it."""
+    _checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that materializes a DataFrame until the block ends.
+
+    A merge reads the partitions it then overwrites. Its result is first written to a new folder under the
+    shared checkpoint folder, so a lost executor never re-reads files the commit has already replaced.
+    That folder is deleted at the end.
+    """
+    place = f"{_checkpoint_folder(spark)}/staged-{uuid.uuid4().hex}"
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{place}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def clear_partitions(spark: SparkSession, root: str, partitions: DataFrame) -> int:
     """Empty lake partitions that a merge leaves without rows.
 
@@ -327,7 +347,7 @@ def merge_objects(
        set. The lake is read only for the touched dates (static partition
        filters), semi-joined on all partition columns, the loaded objects'
        old rows dropped and the new rows added.
-    3. The result is staged in the checkpoint folder, then the touched
+    3. The result is staged under the checkpoint folder, then the touched
        partitions are overwritten; partitions left without rows are emptied.
     4. The index entries of the loaded objects are replaced likewise.
 
@@ -344,29 +364,30 @@ def merge_objects(
         return
     if not lake_exists(spark, object_index_path(root)):
         build_object_index(spark, root)
-    sources = stage(sources.withColumn("day", archive_day_text("source_file")))
-    days = [r["day"] for r in sources.select("day").distinct().collect()]
-    idx = read_object_index(spark, root, days)
-    old_parts = idx.join(sources.select("source_file"), "source_file", "left_semi").select(*PARTITION_COLUMNS)
-    touched = stage(old_parts.unionByName(new.select(*PARTITION_COLUMNS)).distinct())
-    dates = [r["date"] for r in touched.select("date").distinct().collect()]
-    lake = read_lake(spark, root).where(_date_filter(dates))
-    in_touched = _null_safe_join(lake, touched, PARTITION_COLUMNS, "left_semi")
-    kept = in_touched.join(sources.select("source_file"), "source_file", "left_anti")
-    merged = stage(kept.unionByName(new))
-    emptied = _null_safe_join(touched, merged.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
-    write_lake(merged, root, tasks)
-    clear_partitions(spark, root, emptied)
-    # Object index: entries of the batch's archive days, loaded objects replaced.
-    kept_entries = idx.join(sources.select("source_file"), "source_file", "left_anti")
-    entries = stage(kept_entries.select(*_index_entries(new).columns).unionByName(_index_entries(new)))
-    (
-        _by_day(spark, entries)
-        .write.partitionBy("day")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(object_index_path(root))
-    )
+    with staging(spark) as keep:
+        sources = keep(sources.withColumn("day", archive_day_text("source_file")))
+        days = [r["day"] for r in sources.select("day").distinct().collect()]
+        idx = read_object_index(spark, root, days)
+        old_parts = idx.join(sources.select("source_file"), "source_file", "left_semi").select(*PARTITION_COLUMNS)
+        touched = keep(old_parts.unionByName(new.select(*PARTITION_COLUMNS)).distinct())
+        dates = [r["date"] for r in touched.select("date").distinct().collect()]
+        lake = read_lake(spark, root).where(_date_filter(dates))
+        in_touched = _null_safe_join(lake, touched, PARTITION_COLUMNS, "left_semi")
+        kept = in_touched.join(sources.select("source_file"), "source_file", "left_anti")
+        merged = keep(kept.unionByName(new))
+        emptied = _null_safe_join(touched, merged.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
+        write_lake(merged, root, tasks)
+        clear_partitions(spark, root, emptied)
+        # Object index: entries of the batch's archive days, loaded objects replaced.
+        kept_entries = idx.join(sources.select("source_file"), "source_file", "left_anti")
+        entries = keep(kept_entries.select(*_index_entries(new).columns).unionByName(_index_entries(new)))
+        (
+            _by_day(spark, entries)
+            .write.partitionBy("day")
+            .option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .parquet(object_index_path(root))
+        )
 
 
 def partition_values(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Lake writes and merges: late rows, reruns, other apps, emptied partitions."""
 
 import datetime
+from pathlib import Path
 
 from blockscope.operators.index import export_documents
 from blockscope.schema import LAKE_SCHEMA
@@ -42,6 +43,15 @@ def test_merge_adds_a_late_row_beside_existing_rows(spark, tmp_dir):
     assert sorted((r[1], r[11]) for r in got) == [(D1, "day2"), (D1, "old"), (D2, "day2")]
 
 
+def test_merge_leaves_no_staged_files(spark, tmp_dir):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = {path.name for path in folder.iterdir()}
+    root = f"{tmp_dir}/lake"
+    write_lake(df(spark, [row(D1, src="old")]), root)
+    merge_objects(spark, root, df(spark, [row(D2, src="new")]), sources(spark, "new"))
+    assert {path.name for path in folder.iterdir()} == before
+
+
 def test_rerun_and_replay_leave_the_lake_unchanged(spark, tmp_dir):
     root = f"{tmp_dir}/lake"
     write_lake(df(spark, [row(D1, src="x"), row(D1, src="x")]), root)
