@@ -28,8 +28,10 @@ MIN_COVERAGE = 0.5
 BROADCAST_ROWS = 500_000
 
 #: A number with its separators, a run of capitalised words, or another word, which may be all in capitals.
+#: Groups repeat possessively ("*+"): with a plain "*", Java's matcher calls itself once per repeat, and a
+#: run of thousands of names overflows the stack.
 _NAME = r"\p{Lu}(?!\p{Lu})[\p{L}\p{M}\p{N}]*"
-TOKEN = rf"([0-9]+(?:[.,][0-9]+)*[\p{{L}}\p{{M}}\p{{N}}]*|{_NAME}(?: +{_NAME})*|[\p{{L}}\p{{M}}\p{{N}}]+)"
+TOKEN = rf"([0-9]+(?:[.,][0-9]+)*+[\p{{L}}\p{{M}}\p{{N}}]*|{_NAME}(?: +{_NAME})*+|[\p{{L}}\p{{M}}\p{{N}}]+)"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 UNITS = (
     "mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles", "mg", "g", "kg", "ounce", "ounces", "pound",

@@ -225,6 +225,14 @@ def test_values_may_change_their_number_of_words(spark, docs_of):
     assert sorted(row.doc_id for row in find_contaminated(docs_of(padded), benchmark).collect()) == [0, 1, 2, 3, 4]
 
 
+def test_long_runs_of_names_and_numbers_are_read_whole(spark, docs_of):
+    question = "how many red apples remain in the basket"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = ["Ann Bob " * 20_000 + question, "1,2." * 20_000 + "3 " + question, "Ann Bob " * 20_000]
+    assert sorted(row.doc_id for row in find_contaminated(docs_of(texts), benchmark).collect()) == [0, 1]
+    assert [row.doc_id for row in drop_contaminated(docs_of(texts), benchmark).collect()] == [2]
+
+
 def test_short_and_dense_questions_are_found_at_every_word(spark, docs_of):
     questions = ["how many red apples remain", "Tom has 3 apples. Anna has 5", "Tom has 3 4 6 7 apples, Anna Bob Carl Dora eat"]
     benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
