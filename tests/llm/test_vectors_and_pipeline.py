@@ -73,3 +73,10 @@ def test_pipeline_stages(spark, folder):
         assert 0.8 * docs.count() < kept.count() <= docs.count(), name
     packed = corpus_pipeline.run(spark, folder)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty()
+
+
+def test_leak_stage_reads_long_runs_of_names(spark, tmp_path):
+    question = "how many red apples remain in the basket"
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(0, "Ann Bob " * 20_000), (1, "Ann Bob " * 20_000 + question)], "doc_id long, text string")
+    assert [row.doc_id for row in corpus_pipeline.without_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [0]
