@@ -2,7 +2,9 @@
 
 import pytest
 
+from blockscope.operators.index import after_changes, index_changes
 from blockscope.plans import reports
+from blockscope.sources import tables
 
 LAKE_REPORTS = [
     "classify_failures", "failure_breakdown", "failure_breakdown_yearly", "failure_mix_shift",
@@ -40,3 +42,13 @@ def test_search_pushes_filters_into_the_scan(spark, sf001):
     plan = _plan(reports.search_measurements(spark, sf001))
     assert "PushedFilters: [IsNotNull(country), IsNotNull(application)" in plan or "EqualTo(country,IR)" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_index_sync_never_broadcasts_documents(spark, sf001, tmp_dir):
+    lake, docs = tables.lake(spark, sf001), tables.index_docs(spark, sf001)
+    changes = index_changes(lake, docs)
+    stored = [f"{tmp_dir}/{k}" for k in range(len(changes))]
+    for change, path in zip(changes, stored):
+        change.limit(5).write.parquet(path)
+    for df in (*changes, after_changes(docs, *map(spark.read.parquet, stored))):
+        assert "SortMergeJoin" in _plan(df) and "Broadcast" not in _plan(df)
