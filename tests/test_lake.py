@@ -3,6 +3,8 @@
 import datetime
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
+
 from blockscope.operators.index import export_documents
 from blockscope.schema import LAKE_SCHEMA
 from blockscope.sources.lake import merge_objects, read_lake, write_lake
@@ -34,6 +36,16 @@ def test_overwrite_keeps_other_apps_and_an_empty_write_changes_nothing(spark, tm
     assert {r[6] for r in lake_bag(spark, root)} == {"signal", "telegram"}
 
 
+def test_only_a_lake_with_rows_has_partitions_replaced(spark, tmp_dir, monkeypatch):
+    modes, set_mode = [], DataFrameWriter.mode
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda self, mode: (modes.append(mode), set_mode(self, mode))[1])
+    root = tmp_dir + "/lake"
+    for status in ("ok", "blocked"):
+        write_lake(df(spark, [row(D1, status=status)]), root)
+    assert [mode for mode in modes if mode] == ["append", "overwrite"]
+    assert [r.status for r in read_lake(spark, root).collect()] == ["blocked"]
+
+
 def test_merge_adds_a_late_row_beside_existing_rows(spark, tmp_dir):
     root = f"{tmp_dir}/lake"
     write_lake(df(spark, [row(D1, src="old")]), root)
