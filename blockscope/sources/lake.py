@@ -79,7 +79,9 @@ def write_lake(df: DataFrame, root: str, tasks: int | None = None) -> None:
 
     By default the rows are rebalanced on the partition key: AQE then splits a
     hot partition (one country can hold a large share of rows) into several
-    files and merges small ones. ``tasks`` forces a fixed hash repartition.
+    files and merges small ones. ``tasks`` deals whole dates over that many tasks
+    instead. This suits many dates of tiny partitions, where most of the work is
+    to make folders: no two tasks make the same one.
 
     The first write has nothing to replace. It adds its files in one go, as replacing moves
     partition after partition on the driver.
@@ -87,7 +89,7 @@ def write_lake(df: DataFrame, root: str, tasks: int | None = None) -> None:
     first = not lake_exists(df.sparkSession, root)
     rows = df.select(*LAKE_COLUMNS)
     if tasks:
-        rows = rows.repartition(tasks, *PARTITION_COLUMNS)
+        rows = rows.repartition(tasks, "date")
     else:
         rows = rows.hint("rebalance", *PARTITION_COLUMNS)
     (

@@ -46,6 +46,15 @@ def test_only_a_lake_with_rows_has_partitions_replaced(spark, tmp_dir, monkeypat
     assert [r.status for r in read_lake(spark, root).collect()] == ["blocked"]
 
 
+def test_one_task_writes_all_partitions_of_a_date(spark, tmp_dir):
+    rows = [row(date, country=country) for date in (D1, D2) for country in ("IR", "RU", "CN", "DE", "FR", "BR", "IN", "US")]
+    write_lake(df(spark, rows), f"{tmp_dir}/lake", tasks=8)
+    for date in (D1, D2):
+        files = list(Path(tmp_dir, "lake", f"date={date}").rglob("*.parquet"))
+        assert len(files) == 8
+        assert len({file.name.split("-")[1] for file in files}) == 1
+
+
 def test_merge_adds_a_late_row_beside_existing_rows(spark, tmp_dir):
     root = f"{tmp_dir}/lake"
     write_lake(df(spark, [row(D1, src="old")]), root)
