@@ -1,5 +1,9 @@
 """The measurement lake: Snappy Parquet partitioned by date/country/application.
 
+Where a country and application have few rows a day, a new lake can be partitioned by fewer of
+these columns (``keys``), which saves a folder and a file for each handful of rows. All functions
+here follow the partitioning that they find.
+
 Writes always use dynamic partition overwrite, so a load replaces only the
 partitions it writes, and every other app, year and file stays untouched.
 ``merge_objects`` is the load primitive of every ingestion job: it replaces
@@ -74,7 +78,20 @@ def lake_exists(spark: SparkSession, root: str) -> bool:
             return False
 
 
-def write_lake(df: DataFrame, root: str, tasks: int | None = None) -> None:
+def lake_keys(spark: SparkSession, root: str, default: Iterable[str] = PARTITION_COLUMNS) -> list[str]:
+    """The columns that an existing lake is partitioned by, outermost first; ``default`` while it has no rows."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    keys: list[str] = []
+    while folder is not None:
+        paths = (entry.getPath() for entry in fs.listStatus(folder) if entry.isDirectory())
+        folder = next((path for path in paths if path.getName().split("=")[0] in PARTITION_COLUMNS), None)
+        if folder is not None:
+            keys.append(folder.getName().split("=")[0])
+    return keys or list(default)
+
+
+def write_lake(df: DataFrame, root: str, tasks: int | None = None, keys: Iterable[str] = PARTITION_COLUMNS) -> None:
     """Write rows into the lake, replacing only the partitions they hold.
 
     By default the rows are rebalanced on the partition key: AQE then splits a
@@ -84,16 +101,20 @@ def write_lake(df: DataFrame, root: str, tasks: int | None = None) -> None:
     to make folders: no two tasks make the same one.
 
     The first write has nothing to replace. It adds its files in one go, as replacing moves
-    partition after partition on the driver.
+    partition after partition on the driver. It partitions the lake by ``keys``; later writes keep to that.
     """
     first = not lake_exists(df.sparkSession, root)
-    rows = df.select(*LAKE_COLUMNS)
+    keys = list(keys) if first else lake_keys(df.sparkSession, root, keys)
+    rows = as_stored(df.select(*LAKE_COLUMNS))
     if tasks:
         rows = rows.repartition(tasks, "date")
     else:
-        rows = rows.hint("rebalance", *PARTITION_COLUMNS)
+        rows = rows.hint("rebalance", *keys)
+    if len(keys) < len(PARTITION_COLUMNS):
+        # Rows of one country and application lie together, so readers of a slice skip the others.
+        rows = rows.sortWithinPartitions(*keys, *(c for c in PARTITION_COLUMNS if c not in keys))
     (
-        rows.write.partitionBy(*PARTITION_COLUMNS)
+        rows.write.partitionBy(*keys)
         .option("compression", "snappy")
         .option("partitionOverwriteMode", "dynamic")
         .mode("append" if first else "overwrite")
@@ -108,15 +129,16 @@ def partition_files(spark: SparkSession, root: str, date_from: str | None = None
         lake = lake.where(F.col("date") >= F.lit(date_from).cast("date"))
     if date_to is not None:
         lake = lake.where(F.col("date") <= F.lit(date_to).cast("date"))
-    files = lake.groupBy(*PARTITION_COLUMNS, "_metadata.file_path").agg(F.max("_metadata.file_size").alias("size"), F.count("*").alias("n"))
-    return files.groupBy(*PARTITION_COLUMNS).agg(
+    keys = lake_keys(spark, root)
+    files = lake.groupBy(*keys, "_metadata.file_path").agg(F.max("_metadata.file_size").alias("size"), F.count("*").alias("n"))
+    return files.groupBy(*keys).agg(
         F.count("*").alias("n_files"), F.sum("size").alias("bytes"), F.max("size").alias("largest"), F.sum("n").alias("n_rows")
     )
 
 
 def rows_in_partitions(lake: DataFrame, partitions: DataFrame) -> DataFrame:
     """The rows of ``lake`` that lie in the given partitions."""
-    return _null_safe_join(lake, partitions, PARTITION_COLUMNS, "left_semi")
+    return _null_safe_join(lake, partitions, [c for c in PARTITION_COLUMNS if c in partitions.columns], "left_semi")
 
 
 def write_sized(
@@ -228,18 +250,19 @@ def clear_partitions(spark: SparkSession, root: str, partitions: DataFrame) -> i
     cols = ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in LAKE_SCHEMA.fields
     )
-    data_cols = [c for c in LAKE_COLUMNS if c not in PARTITION_COLUMNS]
+    keys = lake_keys(spark, root)
+    data_cols = [c for c in LAKE_COLUMNS if c not in keys]
     empty = ", ".join(f"CAST(NULL AS {LAKE_SCHEMA[c].dataType.simpleString()}) AS `{c}`" for c in data_cols)
     escaped_root = root.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {name} ({cols}) USING parquet "
-        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{escaped_root}'"
+        f"PARTITIONED BY ({', '.join(keys)}) LOCATION '{escaped_root}'"
     )
     try:
         for row in todo:
             spec = ", ".join(
                 f"`{k}` = " + ("NULL" if row[k] is None else "'" + str(row[k]).replace("\\", "\\\\").replace("'", "\\'") + "'")
-                for k in PARTITION_COLUMNS
+                for k in keys
             )
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {empty} WHERE false")
     finally:
@@ -341,9 +364,12 @@ def merge_objects(
     new_rows: DataFrame,
     loaded_sources: DataFrame,
     tasks: int | None = None,
+    keys: Iterable[str] = PARTITION_COLUMNS,
 ) -> None:
     """Replace the lake rows of the loaded objects with ``new_rows``.
 
+    Where there is no lake yet, a new one is partitioned by ``keys``.
+
     ``loaded_sources`` holds one column ``source_file``: every object this
     batch read, including objects that gave no rows (their old rows go).
 
@@ -365,24 +391,25 @@ def merge_objects(
     sources = loaded_sources.select("source_file").distinct()
     new = as_stored(new_rows.select(*LAKE_COLUMNS))
     if not lake_exists(spark, root):
-        write_lake(new, root, tasks)
+        write_lake(new, root, tasks, keys)
         build_object_index(spark, root)
         return
     if not lake_exists(spark, object_index_path(root)):
         build_object_index(spark, root)
+    keys = lake_keys(spark, root, keys)
     with staging(spark) as keep:
         sources = keep(sources.withColumn("day", archive_day_text("source_file")))
         days = [r["day"] for r in sources.select("day").distinct().collect()]
         idx = read_object_index(spark, root, days)
-        old_parts = idx.join(sources.select("source_file"), "source_file", "left_semi").select(*PARTITION_COLUMNS)
-        touched = keep(old_parts.unionByName(new.select(*PARTITION_COLUMNS)).distinct())
+        old_parts = idx.join(sources.select("source_file"), "source_file", "left_semi").select(*keys)
+        touched = keep(old_parts.unionByName(new.select(*keys)).distinct())
         dates = [r["date"] for r in touched.select("date").distinct().collect()]
         lake = read_lake(spark, root).where(_date_filter(dates))
-        in_touched = _null_safe_join(lake, touched, PARTITION_COLUMNS, "left_semi")
+        in_touched = _null_safe_join(lake, touched, keys, "left_semi")
         kept = in_touched.join(sources.select("source_file"), "source_file", "left_anti")
         merged = keep(kept.unionByName(new))
-        emptied = _null_safe_join(touched, merged.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
-        write_lake(merged, root, tasks)
+        emptied = _null_safe_join(touched, merged.select(*keys).distinct(), keys, "left_anti")
+        write_lake(merged, root, tasks, keys)
         clear_partitions(spark, root, emptied)
         # Object index: entries of the batch's archive days, loaded objects replaced.
         kept_entries = idx.join(sources.select("source_file"), "source_file", "left_anti")

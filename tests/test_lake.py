@@ -3,11 +3,12 @@
 import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from blockscope.operators.index import export_documents
 from blockscope.schema import LAKE_SCHEMA
-from blockscope.sources.lake import merge_objects, read_lake, write_lake
+from blockscope.sources.lake import lake_keys, merge_objects, read_lake, write_lake
 
 D1, D2 = datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)
 
@@ -55,6 +56,22 @@ def test_one_task_writes_all_partitions_of_a_date(spark, tmp_dir):
         assert len({file.name.split("-")[1] for file in files}) == 1
 
 
+@pytest.mark.parametrize("keys", [["date"], ["date", "application"]])
+def test_a_lake_with_coarser_partitions_has_fewer_files_and_merges_alike(spark, tmp_dir, keys):
+    root = f"{tmp_dir}/lake"
+    others = [row(D1, app, country, src="old") for app in ("signal", "telegram") for country in ("IR", "", None)]
+    write_lake(df(spark, [*others, row(D2, src="a")]), root, tasks=2, keys=keys)
+    assert lake_keys(spark, root) == keys
+    assert len(list(Path(root).rglob("*.parquet"))) == (2 if keys == ["date"] else 3)
+    # The object's only row moves to the other date, whose rows stay; its old date is emptied.
+    for _ in range(2):
+        merge_objects(spark, root, df(spark, [row(D1, status="blocked", src="a")]), sources(spark, "a"))
+    kept = [row(D1, app, country or None, src="old") for app in ("signal", "telegram") for country in ("IR", "", None)]
+    expected = sorted([*kept, row(D1, status="blocked", src="a")], key=str)
+    assert sorted(map(tuple, read_lake(spark, root).collect()), key=str) == expected
+    assert lake_keys(spark, root) == keys
+
+
 def test_merge_adds_a_late_row_beside_existing_rows(spark, tmp_dir):
     root = f"{tmp_dir}/lake"
     write_lake(df(spark, [row(D1, src="old")]), root)
