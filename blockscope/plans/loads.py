@@ -26,7 +26,7 @@ from blockscope.operators.summary import gold_daily
 from blockscope.schema import APPS, DAILY_ORDER, PARTITION_COLUMNS
 from blockscope.sources.archive import lake_rows, normalize_lines
 from blockscope.sources.index_sink import BulkFeed, DocumentStore, bulk_lines, delete_by_query_lines, delete_lines, write_bulk_ndjson
-from blockscope.sources.lake import as_stored, merge_objects, partition_files, read_lake, rows_in_partitions, stage, staging, write_sized
+from blockscope.sources.lake import as_stored, lake_keys, merge_objects, partition_files, read_lake, rows_in_partitions, stage, staging, write_sized
 from blockscope.sources.manifest import OBJECT_SUFFIX, manifest_rows, read_manifest, read_manifests, write_manifests
 
 
@@ -390,7 +390,7 @@ def compact_lake(
         size, n_rows = misfit.agg(F.sum("bytes"), F.sum("n_rows")).first()
         if n_rows:
             rows = keep(rows_in_partitions(read_lake(spark, lake_root, date_from, date_to), misfit))
-            write_sized(rows, lake_root, PARTITION_COLUMNS, max(1, int(target_bytes * n_rows / size)), mode="overwrite")
+            write_sized(rows, lake_root, lake_keys(spark, lake_root), max(1, int(target_bytes * n_rows / size)), mode="overwrite")
     return read_lake(spark, lake_root)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from blockscope.operators.index import export_documents
 from blockscope.schema import LAKE_SCHEMA
+from blockscope.plans.loads import compact_lake
 from blockscope.sources.lake import lake_keys, merge_objects, read_lake, write_lake
 
 D1, D2 = datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)
@@ -72,6 +73,14 @@ def test_a_lake_with_coarser_partitions_has_fewer_files_and_merges_alike(spark,
     assert lake_keys(spark, root) == keys
 
 
+def test_compaction_joins_the_files_of_a_coarser_partition(spark, tmp_dir):
+    root = f"{tmp_dir}/lake"
+    for country in ("IR", "RU"):
+        df(spark, [row(D1, country=country)]).coalesce(1).write.partitionBy("date").mode("append").parquet(root)
+    assert sorted(r.country for r in compact_lake(spark, root).collect()) == ["IR", "RU"]
+    assert len(list(Path(root).rglob("*.parquet"))) == 1
+
+
 def test_merge_adds_a_late_row_beside_existing_rows(spark, tmp_dir):
     root = f"{tmp_dir}/lake"
     write_lake(df(spark, [row(D1, src="old")]), root)
