@@ -68,6 +68,7 @@ def _load(
     apps: Iterable[str],
     archive_root: str | None,
     index: BulkFeed | DocumentStore | None,
+    keys: Iterable[str] = PARTITION_COLUMNS,
 ) -> None:
     """Normalize ``lines`` of ``objects`` and merge them into the lake.
 
@@ -83,7 +84,7 @@ def _load(
         sources = objects.select(relative_path("path", archive_root).alias("source_file"))
         if index is not None:
             index.write(export_documents(rows, keep_source=True), replaced=sources)
-        merge_objects(spark, lake_root, rows, sources)
+        merge_objects(spark, lake_root, rows, sources, keys=keys)
     finally:
         rows.unpersist()
 
@@ -308,14 +309,15 @@ def quarantine_and_load(
     lake_root: str,
     index: BulkFeed | DocumentStore | None = None,
     archive_root: str | None = None,
+    keys: Iterable[str] = PARTITION_COLUMNS,
 ) -> DataFrame:
     """Set bad raw lines aside with their reason, then load the clean ones.
 
     Bad lines (empty, invalid JSON, not an object, bad time, no test name) are
     written to their own Parquet table (``path``, ``line_no``, ``line``,
     ``reason``), replacing the entries of the objects this run covers; the
-    clean lines of the same objects are merged into the lake. Returns the
-    quarantined lines.
+    clean lines of the same objects are merged into the lake, a new one
+    partitioned by ``keys``. Returns the quarantined lines.
     """
     from blockscope.operators.rawquality import split_quarantine
 
@@ -335,7 +337,7 @@ def quarantine_and_load(
             .mode("overwrite")
             .parquet(quarantine_root)
         )
-    _load(spark, lake_root, good, objects, list(APPS), archive_root, index)
+    _load(spark, lake_root, good, objects, list(APPS), archive_root, index, keys)
     return bad
 
 
